@@ -37,6 +37,28 @@ def split_fields(line: Column | str) -> Column:
     )
 
 
+def split_once(df, text_col: str = "text", out: str = "_f"):
+    """Add the split fields of ``text_col`` as ``out``, computed once per line.
+
+    The result sits behind a one-element ``inline``: filters written later
+    on derived values cannot be pushed below it, so the optimizer never
+    copies the split into a filter and runs it again.  Apply filters on the
+    raw columns (such as ``line_no``) before this step so they still reach
+    the Parquet scan.
+    """
+    from pyspark.sql import functions as F
+
+    cols = [F.col(c) for c in df.columns]
+    return df.select(F.inline(F.array(F.struct(*cols, split_fields(text_col).alias(out)))))
+
+
+def materialize(df):
+    """Compute every column once; later filters are evaluated on the results, not re-derived."""
+    from pyspark.sql import functions as F
+
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def trim_control(c: Column | str) -> Column:
     """Strip U+0000 to U+0020 from both ends of a string."""
     return F.btrim(_col(c), F.lit(CONTROL_CHARS))

@@ -16,6 +16,7 @@ from granary.functions.fields import (
     parse_int_or_zero,
     parse_int_strict,
     split_fields,
+    split_once,
     sql_fields_of,
     sql_is_int,
     sql_trim_of,
@@ -40,9 +41,9 @@ def import_rows(lines: DataFrame, rollups: tuple[str, ...] = ROLLUP_NAMES,
     ``lines`` must already be without header lines.  Columns named in
     ``extra`` are carried through.  A line without field 96 fails the job.
     """
-    fields = lines.select(
-        "line_id", *extra, split_fields("text").alias("_fields")
-    ).select("line_id", *extra, "_fields", strict_field("_fields", COUNTRY_POS).alias("country"))
+    fields = split_once(lines.select("line_id", *extra, "text"), out="_fields").select(
+        "line_id", *extra, "_fields", strict_field("_fields", COUNTRY_POS).alias("country")
+    )
     kept = exclude_keys(fields, "country", rollups)
     return kept.select(
         "line_id",

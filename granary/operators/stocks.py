@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from granary.functions.fields import (
     parse_int_strict,
     split_fields,
+    split_once,
     sql_fields_of,
     sql_is_int,
     sql_trim_of,
@@ -36,7 +37,7 @@ def include_trimmed_keys(df: DataFrame, column: str, values: tuple[str, ...] | l
 
 def focus_stock_rows(lines: DataFrame, countries: tuple[str, ...] = FOCUS_COUNTRIES) -> DataFrame:
     """line_id, country (untrimmed), year and the four parsed stock levels of every kept line."""
-    fields = lines.select("line_id", split_fields("text").alias("_fields")).select(
+    fields = split_once(lines.select("line_id", "text"), out="_fields").select(
         "line_id", "_fields", strict_field("_fields", COUNTRY_POS).alias("country")
     )
     kept = include_trimmed_keys(fields, "country", countries)
@@ -177,13 +178,13 @@ ORDER BY country, year
 
 # Reference SQL: consecutive record pairs of each focus series.
 CONSECUTIVE_STOCK_PAIRS_SQL = f"""
-SELECT * FROM (
+WITH pairs AS (
   SELECT country, lag(year) OVER w AS prev_year, year,
          {', '.join(f'lag({c}) OVER w AS prev_{c}' for c in COMMODITIES)},
          {', '.join(COMMODITIES)}, row_number() OVER w AS rn
   FROM ({_SQL_FOCUS_ROWS})
   WINDOW w AS {_SQL_W}
-) WHERE rn > 1
+) SELECT * EXCLUDE (rn) FROM pairs WHERE rn > 1
 """
 
 # Reference SQL: net change per focus series.
@@ -208,3 +209,56 @@ SELECT commodity, rank, country, year, change FROM (
   SELECT *, CAST(rank() OVER (PARTITION BY commodity ORDER BY change) AS INTEGER) AS rank FROM long
 ) WHERE rank <= 20
 """
+
+
+def stock_changes_all_countries(lines: DataFrame) -> DataFrame:
+    """Record-to-record stock changes for every area, on the validated typed rows.
+
+    Series are the rows of one trimmed area name, roll-ups included, ordered
+    by year, then the four stocks (NULLs first), then line_id.  A change is
+    NULL when either level is NULL; a series' first record gets 0 when its
+    level is present.
+    """
+    from granary.operators.wide import load_wide_rows
+
+    rows = load_wide_rows(lines).select(
+        "line_id", "country", "year", *[F.col(f"{c}_stocks").alias(c) for c in COMMODITIES]
+    )
+    paired = previous_in_order(rows, ["country"], [*SERIES_ORDER, "line_id"], list(COMMODITIES))
+    return paired.select(
+        "line_id",
+        "country",
+        "year",
+        *[
+            F.when(F.col("_has_prev"), F.col(c) - F.col(f"prev_{c}"))
+            .otherwise(F.when(F.col(c).isNotNull(), F.lit(0).cast("bigint")))
+            .alias(f"{c}_change")
+            for c in COMMODITIES
+        ],
+    )
+
+
+def _all_countries_sql() -> str:
+    from granary.operators.wide import SQL_VALID_ROWS
+
+    order = ", ".join(["year", *[f"{c}_stocks NULLS FIRST" for c in COMMODITIES], "line_id"])
+    return f"""
+SELECT line_id, country, year,
+       {', '.join(f'CASE WHEN row_number() OVER w = 1 THEN CASE WHEN {c}_stocks IS NOT NULL THEN 0 END ELSE {c}_stocks - lag({c}_stocks) OVER w END AS {c}_change' for c in COMMODITIES)}
+FROM ({SQL_VALID_ROWS}) WINDOW w AS (PARTITION BY country ORDER BY {order})
+"""
+
+
+# Reference SQL: stock changes of every area on the typed rows.
+STOCK_CHANGES_ALL_COUNTRIES_SQL = _all_countries_sql()
+
+# Reference SQL: each focus series as one ordered list.
+YEARLY_STOCK_SERIES_SQL = f"""
+SELECT country,
+       list({{'year': year, 'wheat': wheat, 'maize': maize, 'barley': barley, 'sunflower_oil': sunflower_oil}}
+            ORDER BY year, wheat, maize, barley, sunflower_oil) AS series
+FROM ({_SQL_FOCUS_ROWS}) GROUP BY country
+"""
+
+# Reference SQL: the focus records (the written files hold exactly these rows).
+SERIES_BY_COUNTRY_FILES_SQL = _SQL_FOCUS_ROWS

@@ -16,11 +16,23 @@ def drop_file_headers(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("line_no") != 0)
 
 
-def drop_first_header(lines: DataFrame) -> DataFrame:
+def drop_first_header(lines: DataFrame, names_from: DataFrame | None = None) -> DataFrame:
     """Drop only line 0 of the file whose name sorts first (UTF-8 byte order).
 
     The first file name is a one-value scalar subquery, so no join and no
-    shuffle of the lines is needed.
+    shuffle of the lines is needed.  ``names_from`` is the table the first
+    name is taken from when it differs from ``lines`` (for example when
+    ``lines`` carries an observation that must run once).
     """
-    first_file = lines.select(F.min("file_name")).scalar()
+    first_file = (names_from if names_from is not None else lines).select(F.min("file_name")).scalar()
     return lines.filter(~((F.col("line_no") == 0) & (F.col("file_name") == first_file)))
+
+
+# Reference SQL: every line but the first of each file.
+LINES_WITHOUT_HEADERS_SQL = "SELECT line_id, file_name, line_no, text FROM sheet_lines WHERE line_no <> 0"
+
+# Reference SQL: every line but the first line of the first file.
+LINES_WITHOUT_FIRST_HEADER_SQL = """
+SELECT line_id, file_name, line_no, text FROM sheet_lines
+WHERE NOT (line_no = 0 AND file_name = (SELECT min(file_name) FROM sheet_lines))
+"""
