@@ -307,3 +307,10 @@ SELECT *, delay_seconds > {LATE_AFTER_SECONDS} AS late FROM (
          CAST(floor((epoch_us(received_at) - epoch_us(published_at)) / 1000000) AS BIGINT) AS delay_seconds
   FROM sheet_files)
 """
+
+# Reference SQL: lines and files received per UTC day.
+DAILY_ARRIVAL_COUNTS_SQL = """
+SELECT CAST(received_at AS DATE) AS day, count(DISTINCT file_name) AS n_files, count(*) AS n_lines,
+       CAST(count(*) FILTER (WHERE line_no > 0) AS BIGINT) AS n_data_lines
+FROM sheet_lines GROUP BY 1
+"""

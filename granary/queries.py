@@ -313,3 +313,25 @@ def import_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each typed line scored against the same area's other years."""
     lines = _lines(spark, folder)
     return analytics.import_anomaly_scores(wide.load_wide_rows(lines), panel.current_panel(lines))
+
+
+# Incremental merges --------------------------------------------------------
+
+def incremental_import_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Import totals merged file batch by file batch into a new stored state."""
+    from granary.session import scratch_path
+    from granary.streaming import incremental
+
+    state = scratch_path(spark, "incremental-import-totals")
+    incremental.incremental_import_totals(spark, _lines(spark, folder), read_sheet_files(spark, folder), state, period="year")
+    return incremental.read_import_totals(spark, state)
+
+
+def current_panel_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The current panel merged file batch by file batch into a new stored state."""
+    from granary.session import scratch_path
+    from granary.streaming import incremental
+
+    state = scratch_path(spark, "current-panel-upsert")
+    incremental.current_panel_upsert(spark, _lines(spark, folder), read_sheet_files(spark, folder), state, period="year")
+    return incremental.read_panel(spark, state)
