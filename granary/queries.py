@@ -323,7 +323,7 @@ def incremental_import_totals(spark: SparkSession, folder: str) -> DataFrame:
     from granary.streaming import incremental
 
     state = scratch_path(spark, "incremental-import-totals")
-    incremental.incremental_import_totals(spark, _lines(spark, folder), read_sheet_files(spark, folder), state, period="year")
+    incremental.incremental_import_totals(spark, _lines(spark, folder), state, period="year")
     return incremental.read_import_totals(spark, state)
 
 
@@ -333,5 +333,5 @@ def current_panel_upsert(spark: SparkSession, folder: str) -> DataFrame:
     from granary.streaming import incremental
 
     state = scratch_path(spark, "current-panel-upsert")
-    incremental.current_panel_upsert(spark, _lines(spark, folder), read_sheet_files(spark, folder), state, period="year")
+    incremental.current_panel_upsert(spark, _lines(spark, folder), state, period="year")
     return incremental.read_panel(spark, state)

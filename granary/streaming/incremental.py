@@ -40,20 +40,25 @@ def _commits(spark: SparkSession, state: str) -> DataFrame:
     return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
-def delivered_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Distinct delivered files with their arrival time, from the manifest and the lines."""
-    listed = files.select("file_name", "received_at")
-    seen = lines.select("file_name", "received_at")
-    return listed.unionByName(seen).groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+def delivered_files(lines: DataFrame) -> DataFrame:
+    """Distinct delivered files with their arrival time, taken from the lines.
+
+    A manifest may list a file twice, even with two arrival times; the lines
+    carry the time the file actually landed, so batches follow them, and a
+    file is one row here however often it is listed.
+    """
+    return lines.groupBy("file_name").agg(
+        F.min("received_at").alias("received_at"), F.max("received_at").alias("last_received")
+    )
 
 
-def _pending_batches(spark: SparkSession, lines: DataFrame, files: DataFrame, state: str, period: str):
+def _pending_batches(spark: SparkSession, lines: DataFrame, state: str, period: str):
     done = _commits(spark, state).select("file_name")
-    todo = delivered_files(lines, files).join(done, "file_name", "left_anti").withColumn(
+    todo = delivered_files(lines).join(done, "file_name", "left_anti").withColumn(
         "batch", F.date_format(F.date_trunc(period, "received_at"), "yyyy-MM-dd HH:mm:ss")
     )
     # One small row per batch: its key and time bounds, in arrival order.
-    bounds = todo.groupBy("batch").agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).orderBy("batch")
+    bounds = todo.groupBy("batch").agg(F.min("received_at").alias("lo"), F.max("last_received").alias("hi")).orderBy("batch")
     return todo, [(r["batch"], r["lo"], r["hi"]) for r in bounds.collect()]
 
 
@@ -63,8 +68,8 @@ def _last_snapshot(spark: SparkSession, state: str):
     return (last[0]["seq"], last[0]["snapshot"]) if last else (0, None)
 
 
-def _run_batches(spark, lines, files, state, period, max_batches, merge, empty_schema):
-    todo, batches = _pending_batches(spark, lines, files, state, period)
+def _run_batches(spark, lines, state, period, max_batches, merge, empty_schema):
+    todo, batches = _pending_batches(spark, lines, state, period)
     # The pending-file list is small (one row per file); pin it so later
     # commits do not change it while the loop runs.
     todo = cut_lineage(todo)
@@ -95,10 +100,10 @@ def _merge_import_totals(previous: DataFrame, batch_lines: DataFrame) -> DataFra
     return sum_by_key(previous.unionByName(added), ["country"])
 
 
-def incremental_import_totals(spark: SparkSession, lines: DataFrame, files: DataFrame, state: str,
+def incremental_import_totals(spark: SparkSession, lines: DataFrame, state: str,
                               period: str = "month", max_batches: int | None = None) -> None:
     """Merge pending files into the stored import totals; resumable (see module doc)."""
-    _run_batches(spark, lines, files, state, period, max_batches, _merge_import_totals, IMPORT_STATE_SCHEMA)
+    _run_batches(spark, lines, state, period, max_batches, _merge_import_totals, IMPORT_STATE_SCHEMA)
 
 
 def read_import_totals(spark: SparkSession, state: str) -> DataFrame:
@@ -125,10 +130,10 @@ def _merge_panel(previous: DataFrame, batch_lines: DataFrame) -> DataFrame:
     )
 
 
-def current_panel_upsert(spark: SparkSession, lines: DataFrame, files: DataFrame, state: str,
+def current_panel_upsert(spark: SparkSession, lines: DataFrame, state: str,
                          period: str = "month", max_batches: int | None = None) -> None:
     """Merge pending files into the stored panel; an older file never replaces a newer record."""
-    _run_batches(spark, lines, files, state, period, max_batches, _merge_panel, PANEL_STATE_SCHEMA)
+    _run_batches(spark, lines, state, period, max_batches, _merge_panel, PANEL_STATE_SCHEMA)
 
 
 def read_panel(spark: SparkSession, state: str) -> DataFrame:
