@@ -30,7 +30,7 @@ def _col(c: Column | str) -> Column:
 def split_fields(line: Column | str) -> Column:
     """Split a line on every comma, dropping trailing empty fields."""
     line = _col(line)
-    stripped = F.regexp_replace(line, ",+$", "")
+    stripped = F.rtrim(line, F.lit(","))
     return (
         F.when((line != "") & (stripped == ""), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, ",", -1))

@@ -47,3 +47,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """Hint a broadcast only after counting the rows; otherwise leave the join to the planner."""
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_small_scan(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A file written as one row group is read by one task, so all per-line
+    parsing would run on one core.  Such a scan is spread over the default
+    parallelism by hashing ``keys`` (a unique id spreads evenly and, unlike
+    round-robin, needs no sort to be repeatable after a task retry).  A large
+    input (many row groups) already has enough splits and is left alone, so
+    this adds no shuffle at scale.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *keys) if keys else df.repartition(target)
+    return df

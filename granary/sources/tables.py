@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from granary.session import spread_small_scan
+
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "received_at", "text")
 
 
@@ -12,9 +14,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_sheet_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines of the export files: line_id, file_name, line_no, received_at, text."""
-    return read_table(spark, folder, "sheet_lines")
+def read_sheet_lines(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    """Raw lines of the export files: line_id, file_name, line_no, received_at, text.
+
+    With ``spread``, a table stored in fewer splits than the cluster has
+    cores is spread over the cores before any per-line parsing.
+    """
+    lines = read_table(spark, folder, "sheet_lines")
+    return spread_small_scan(lines, "line_id") if spread else lines
 
 
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
