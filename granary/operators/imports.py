@@ -25,6 +25,7 @@ from granary.functions.fields import (
     trim_control,
 )
 from granary.layout import COMMODITIES, COUNTRY_POS, IMPORT_POS, ROLLUP_NAMES, YEAR_POS
+from granary.session import broadcast_if_small
 from granary.sources.headers import drop_file_headers
 
 
@@ -102,7 +103,7 @@ def import_totals_by_source(lines: DataFrame, files: DataFrame,
     """
     rows = import_rows(drop_file_headers(lines), rollups, extra=("file_name",))
     per_file = sum_by_key(rows, ["file_name", "country"])
-    joined = per_file.join(file_sources(files), "file_name", "left")
+    joined = per_file.join(broadcast_if_small(file_sources(files)), "file_name", "left")
     return with_total(sum_by_key(joined, ["source", "country"])).orderBy("source", "country")
 
 
@@ -120,7 +121,7 @@ def effective_import_totals(lines: DataFrame, files: DataFrame,
     Lines of superseded files are removed before parsing, so a malformed
     value in a withdrawn file does not fail the job.
     """
-    live = drop_file_headers(lines).join(superseded_files(files), "file_name", "left_anti")
+    live = drop_file_headers(lines).join(broadcast_if_small(superseded_files(files)), "file_name", "left_anti")
     rows = import_rows(live, rollups)
     return with_total(sum_by_key(rows, ["country"])).orderBy("country")
 
