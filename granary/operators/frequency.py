@@ -140,3 +140,8 @@ SELECT * FROM (
   FROM (SELECT token, count(*) AS n FROM ({_DATA_TOKENS}) GROUP BY token)
 ) WHERE rank <= 100 ORDER BY rank, token
 """
+
+# Reference SQL: the token counts as (token,n) lines.
+FIELD_FREQUENCY_TUPLE_TEXT_SQL = f"""
+SELECT '(' || token || ',' || CAST(n AS VARCHAR) || ')' AS line FROM ({FIELD_FREQUENCY_FIRST_HEADER_SQL})
+"""

@@ -206,3 +206,9 @@ SELECT *, {_SQL_TOTAL} AS total FROM (
   GROUP BY country
 )
 """
+
+# Reference SQL: the fixed-width report lines.
+IMPORT_TOTALS_REPORT_SQL = f"""
+SELECT printf('%-35s\t%9d\t%9d\t%9d\t%9d\t%9d', country, {', '.join(COMMODITIES)}, total) AS line
+FROM ({IMPORT_TOTALS_SQL})
+"""

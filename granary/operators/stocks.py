@@ -262,3 +262,9 @@ FROM ({_SQL_FOCUS_ROWS}) GROUP BY country
 
 # Reference SQL: the focus records (the written files hold exactly these rows).
 SERIES_BY_COUNTRY_FILES_SQL = _SQL_FOCUS_ROWS
+
+# Reference SQL: the stock-change output lines, tab-separated.
+STOCK_CHANGES_TSV_SQL = f"""
+SELECT concat_ws(chr(9), country, CAST(year AS VARCHAR), {', '.join(f'CAST({c}_change AS VARCHAR)' for c in COMMODITIES)}) AS line
+FROM ({STOCK_CHANGES_SQL})
+"""

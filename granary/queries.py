@@ -335,3 +335,41 @@ def current_panel_upsert(spark: SparkSession, folder: str) -> DataFrame:
     state = scratch_path(spark, "current-panel-upsert")
     incremental.current_panel_upsert(spark, _lines(spark, folder), state, period="year")
     return incremental.read_panel(spark, state)
+
+
+# Written outputs read back -------------------------------------------------
+
+def _written_lines(spark: SparkSession, path: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def stock_changes_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """The stock-change job's tab-separated output, written and read back as lines."""
+    from granary.plans.jobs import run_stock_changes
+    from granary.session import scratch_path
+
+    out = scratch_path(spark, "stock-changes-tsv")
+    run_stock_changes(_lines(spark, folder), out)
+    return _written_lines(spark, out)
+
+
+def field_frequency_tuple_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The tuple form of the token counts, written and read back as lines."""
+    from granary.plans.jobs import run_field_frequency
+    from granary.session import scratch_path
+
+    out = scratch_path(spark, "field-frequency-tuples")
+    run_field_frequency(_lines(spark, folder), out, form="tuples")
+    return _written_lines(spark, out)
+
+
+def import_totals_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The fixed-width import report, written as one file and read back as lines."""
+    from granary.plans.jobs import run_import_totals
+    from granary.session import scratch_path
+
+    out = scratch_path(spark, "import-report")
+    run_import_totals(_lines(spark, folder), out)
+    return _written_lines(spark, out)

@@ -19,8 +19,8 @@ def read_text_lines(spark: SparkSession, path: str, max_split_rows: int = 2_000_
     """Read a file, folder or glob of text files as line table rows.
 
     Returns line_id (position in the whole input, files in path order),
-    file_name, line_no (0-based within its file), received_at (file
-    modification time) and text.  Blank lines are kept.
+    file_name, file_path, line_no (0-based within its file), received_at
+    (file modification time) and text.  Blank lines are kept.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("_path"),
@@ -48,6 +48,7 @@ def read_text_lines(spark: SparkSession, path: str, max_split_rows: int = 2_000_
     return rows.select(
         (F.col("_global_offset") + rank).alias("line_id"),
         "file_name",
+        F.col("_path").alias("file_path"),
         (F.col("_file_offset") + rank).cast("int").alias("line_no"),
         "received_at",
         "text",
