@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from granary.session import broadcast_if_small
 
 
 def read_text_lines(spark: SparkSession, path: str, max_split_rows: int = 2_000_000) -> DataFrame:
@@ -43,7 +42,12 @@ def read_text_lines(spark: SparkSession, path: str, max_split_rows: int = 2_000_
         F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_file_offset"),
         F.coalesce(F.sum("_n").over(overall), F.lit(0)).alias("_global_offset"),
     )
-    rows = raw.join(broadcast_if_small(splits, max_split_rows), ["_path", "_block"])
+    # The split table has at most (files + scan partitions) rows, a bound
+    # known from planning alone; broadcast it when the bound is small, else
+    # let the planner join it.
+    bound = len(raw.inputFiles()) + raw.rdd.getNumPartitions()
+    small = F.broadcast(splits) if bound <= max_split_rows else splits
+    rows = raw.join(small, ["_path", "_block"])
     rank = F.col("_rid") - F.col("_first_rid")
     return rows.select(
         (F.col("_global_offset") + rank).alias("line_id"),

@@ -20,6 +20,7 @@ from granary.operators.imports import import_rows, sum_by_key, with_total
 from granary.operators.series import previous_in_order
 from granary.operators.stocks import SERIES_ORDER, focus_stock_rows
 from granary.operators.wide import TYPED_COLUMNS, parse_wide_rows
+from granary.session import broadcast_if_small
 from granary.sources.headers import drop_file_headers
 from granary.streaming.tables import append_batch, read_latest_by_key, read_unique_rows, run_to_end
 
@@ -123,19 +124,31 @@ def read_daily_arrivals(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _stock_change_batch(records_path: str, changes_path: str):
-    """foreachBatch: store new focus records, then recompute the series they touch."""
+    """foreachBatch: store new focus records, then recompute the changes they affect.
+
+    Only the tail of each touched series changes: the records from the
+    batch's earliest new record onwards.  That tail is paired again, with the
+    record just before it (found by a max over the older records, no sort)
+    as its anchor; changes before the tail stay as stored.
+    """
+    order = [*SERIES_ORDER, "line_id"]
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = focus_stock_rows(batch)
         # Parse errors surface here, before anything of this batch is written.
-        new = new.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
-        new.write.mode("append").parquet(records_path)
-        stored = spark.read.parquet(records_path).drop("_batch_id").dropDuplicates(["line_id"])
-        touched = spark.read.parquet(records_path).filter(F.col("_batch_id") == batch_id).select("country").distinct()
-        series = stored.join(touched, "country", "left_semi")
-        paired = previous_in_order(series, ["country"], [*SERIES_ORDER, "line_id"], list(COMMODITIES))
-        changes = paired.select(
+        new.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(records_path)
+        records = spark.read.parquet(records_path)
+        stored = records.drop("_batch_id").dropDuplicates(["line_id"])
+        key = F.struct(*order)
+        starts = records.filter(F.col("_batch_id") == batch_id).groupBy("country").agg(F.min(key).alias("_start"))
+        touched = stored.join(broadcast_if_small(starts), "country")
+        tail = touched.filter(key >= F.col("_start")).select(*stored.columns, F.lit(False).alias("_anchor"))
+        anchors = touched.filter(key < F.col("_start")).groupBy("country").agg(F.max(key).alias("_a")).select(
+            "country", *[F.col(f"_a.{c}").alias(c) for c in order], F.lit(True).alias("_anchor")
+        )
+        paired = previous_in_order(tail.unionByName(anchors), ["country"], order, list(COMMODITIES))
+        changes = paired.filter(~F.col("_anchor")).select(
             "line_id", "country", "year",
             *[F.when(F.col("_has_prev"), F.col(c) - F.col(f"prev_{c}")).otherwise(F.lit(0).cast("bigint")).alias(f"{c}_change")
               for c in COMMODITIES],
