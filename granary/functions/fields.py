@@ -27,17 +27,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_fields(line: Column | str) -> Column:
-    """Split a line on every comma, dropping trailing empty fields."""
+def split_fields(line: Column | str, max_fields: int | None = None) -> Column:
+    """Split a line on every comma, dropping trailing empty fields.
+
+    With ``max_fields`` only the first ``max_fields`` fields are split out
+    (they are exact); the rest of the line stays in one last element.  Jobs
+    that read fixed positions use it so a long free-text note is not cut
+    into thousands of pieces.
+    """
     line = _col(line)
     stripped = F.rtrim(line, F.lit(","))
+    limit = max_fields + 1 if max_fields else -1
     return (
         F.when((line != "") & (stripped == ""), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, ",", -1))
+        .otherwise(F.split(stripped, ",", limit))
     )
 
 
-def split_once(df, text_col: str = "text", out: str = "_f"):
+def split_once(df, text_col: str = "text", out: str = "_f", max_fields: int | None = None):
     """Add the split fields of ``text_col`` as ``out``, computed once per line.
 
     The result sits behind a one-element ``inline``: filters written later
@@ -49,7 +56,7 @@ def split_once(df, text_col: str = "text", out: str = "_f"):
     from pyspark.sql import functions as F
 
     cols = [F.col(c) for c in df.columns]
-    return df.select(F.inline(F.array(F.struct(*cols, split_fields(text_col).alias(out)))))
+    return df.select(F.inline(F.array(F.struct(*cols, split_fields(text_col, max_fields).alias(out)))))
 
 
 def materialize(df):

@@ -14,6 +14,8 @@ COMMODITIES = ("wheat", "maize", "barley", "sunflower_oil")
 # imports and stocks.
 COUNTRY_POS = 96
 YEAR_POS = 97
+# Positional jobs read nothing after the year, so they split no further.
+POSITIONAL_FIELDS = YEAR_POS + 1
 IMPORT_POS = {"wheat": 2, "maize": 26, "barley": 50, "sunflower_oil": 74}
 STOCK_POS = {"wheat": 3, "maize": 27, "barley": 51, "sunflower_oil": 75}
 

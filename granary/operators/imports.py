@@ -24,7 +24,7 @@ from granary.functions.fields import (
     field_at,
     trim_control,
 )
-from granary.layout import COMMODITIES, COUNTRY_POS, IMPORT_POS, ROLLUP_NAMES, YEAR_POS
+from granary.layout import COMMODITIES, COUNTRY_POS, IMPORT_POS, POSITIONAL_FIELDS, ROLLUP_NAMES, YEAR_POS
 from granary.session import broadcast_if_small
 from granary.sources.headers import drop_file_headers
 
@@ -36,19 +36,22 @@ def exclude_keys(df: DataFrame, column: str, values: tuple[str, ...] | list[str]
 
 
 def import_rows(lines: DataFrame, rollups: tuple[str, ...] = ROLLUP_NAMES,
-                extra: tuple[str, ...] = ()) -> DataFrame:
+                extra: tuple[str, ...] = (), extra_fields: dict[str, int] | None = None) -> DataFrame:
     """Kept data lines with parsed imports: line_id, country, wheat, maize, barley, sunflower_oil.
 
     ``lines`` must already be without header lines.  Columns named in
-    ``extra`` are carried through.  A line without field 96 fails the job.
+    ``extra`` are carried through; ``extra_fields`` adds raw fields by
+    position (NULL past the end).  A line without field 96 fails the job.
     """
-    fields = split_once(lines.select("line_id", *extra, "text"), out="_fields").select(
+    extra_fields = extra_fields or {}
+    fields = split_once(lines.select("line_id", *extra, "text"), out="_fields", max_fields=POSITIONAL_FIELDS).select(
         "line_id", *extra, "_fields", strict_field("_fields", COUNTRY_POS).alias("country")
     )
     kept = exclude_keys(fields, "country", rollups)
     return kept.select(
         "line_id",
         *extra,
+        *[field_at("_fields", p).alias(n) for n, p in extra_fields.items()],
         "country",
         *[
             parse_int_or_zero(strict_field("_fields", IMPORT_POS[c]), f"{c} import").alias(c)
@@ -80,8 +83,7 @@ def import_totals(lines: DataFrame, rollups: tuple[str, ...] = ROLLUP_NAMES) ->
 
 def import_totals_by_year(lines: DataFrame, rollups: tuple[str, ...] = ROLLUP_NAMES) -> DataFrame:
     """Totals per (country, year); the year is trimmed field 97, NULL when not an integer."""
-    data = drop_file_headers(lines).withColumn("_year_text", field_at(split_fields("text"), YEAR_POS))
-    rows = import_rows(data, rollups, extra=("_year_text",))
+    rows = import_rows(drop_file_headers(lines), rollups, extra_fields={"_year_text": YEAR_POS})
     t = trim_control("_year_text")
     rows = rows.withColumn(
         "year", F.when(t.rlike(r"\A[+-]?[0-9]+\z"), t.try_cast("int"))

@@ -20,7 +20,7 @@ from granary.functions.fields import (
     sql_trim_of,
     trim_control,
 )
-from granary.layout import COMMODITIES, COUNTRY_POS, IMPORT_POS, STOCK_POS, YEAR_POS
+from granary.layout import COMMODITIES, COUNTRY_POS, IMPORT_POS, POSITIONAL_FIELDS, STOCK_POS, YEAR_POS
 from granary.session import broadcast_if_small
 from granary.sources.headers import drop_file_headers
 
@@ -46,7 +46,7 @@ def field_count_histogram(lines: DataFrame) -> DataFrame:
 
 def country_name_variants(lines: DataFrame) -> DataFrame:
     """Every raw spelling of field 96 with its trimmed form, a padded flag and its line count."""
-    raw = drop_file_headers(lines).select(field_at(split_fields("text"), COUNTRY_POS).alias("raw")).filter(
+    raw = drop_file_headers(lines).select(field_at(split_fields("text", POSITIONAL_FIELDS), COUNTRY_POS).alias("raw")).filter(
         F.col("raw").isNotNull()
     )
     counts = raw.groupBy("raw").agg(F.count(F.lit(1)).alias("n_lines"))
@@ -61,7 +61,7 @@ def measure_parse_errors(lines: DataFrame) -> DataFrame:
     year: an integer after trimming; empty is rejected.  A position past the
     end of the line counts as empty.
     """
-    data = drop_file_headers(lines).select("line_id", split_fields("text").alias("_f"))
+    data = drop_file_headers(lines).select("line_id", split_fields("text", POSITIONAL_FIELDS).alias("_f"))
     checks = []
     for c in COMMODITIES:
         v = field_or_empty("_f", IMPORT_POS[c])
@@ -162,7 +162,7 @@ def _strip_name(c):
 
 def area_name_resolution(lines: DataFrame, areas: DataFrame) -> DataFrame:
     """Match each raw area spelling to the area list by exact name, then by name or alias ignoring case."""
-    raw = drop_file_headers(lines).select(field_at(split_fields("text"), COUNTRY_POS).alias("raw")).filter(
+    raw = drop_file_headers(lines).select(field_at(split_fields("text", POSITIONAL_FIELDS), COUNTRY_POS).alias("raw")).filter(
         F.col("raw").isNotNull()
     )
     counts = raw.groupBy("raw").agg(F.count(F.lit(1)).alias("n_lines")).withColumn("_t", _strip_name(F.col("raw")))

@@ -23,7 +23,7 @@ from granary.functions.fields import (
     strict_field,
     trim_control,
 )
-from granary.layout import COMMODITIES, COUNTRY_POS, FOCUS_COUNTRIES, STOCK_POS, YEAR_POS
+from granary.layout import COMMODITIES, COUNTRY_POS, FOCUS_COUNTRIES, POSITIONAL_FIELDS, STOCK_POS, YEAR_POS
 from granary.operators.frequency import top_ranked
 from granary.operators.series import previous_in_order
 
@@ -37,7 +37,7 @@ def include_trimmed_keys(df: DataFrame, column: str, values: tuple[str, ...] | l
 
 def focus_stock_rows(lines: DataFrame, countries: tuple[str, ...] = FOCUS_COUNTRIES) -> DataFrame:
     """line_id, country (untrimmed), year and the four parsed stock levels of every kept line."""
-    fields = split_once(lines.select("line_id", "text"), out="_fields").select(
+    fields = split_once(lines.select("line_id", "text"), out="_fields", max_fields=POSITIONAL_FIELDS).select(
         "line_id", "_fields", strict_field("_fields", COUNTRY_POS).alias("country")
     )
     kept = include_trimmed_keys(fields, "country", countries)

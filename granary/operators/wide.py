@@ -23,7 +23,16 @@ from granary.functions.fields import (
     sql_trim_of,
     trim_control,
 )
-from granary.layout import COMMODITIES, COUNTRY_POS, IMPORT_POS, MEASURES, STOCK_POS, YEAR_POS, measure_positions
+from granary.layout import (
+    COMMODITIES,
+    COUNTRY_POS,
+    IMPORT_POS,
+    MEASURES,
+    POSITIONAL_FIELDS,
+    STOCK_POS,
+    YEAR_POS,
+    measure_positions,
+)
 from granary.session import broadcast_if_small
 from granary.sources.headers import drop_file_headers
 
@@ -36,7 +45,10 @@ def parse_wide_rows(lines: DataFrame) -> DataFrame:
     Keeps line_no and text so later steps can order versions or quarantine
     the raw line.  The header slot (line 0 of each file) is dropped.
     """
-    data = split_once(drop_file_headers(lines).select("line_id", "file_name", "line_no", "received_at", "text"))
+    data = split_once(
+        drop_file_headers(lines).select("line_id", "file_name", "line_no", "received_at", "text"),
+        max_fields=POSITIONAL_FIELDS,
+    )
     year_t = trim_control(field_or_empty("_f", YEAR_POS))
     cols: list[Column] = [
         F.col("line_id"), F.col("file_name"), F.col("line_no"), F.col("received_at"), F.col("text"),
@@ -118,7 +130,7 @@ WIDE_FIELD_NAMES = [
 def wide_fields(lines: DataFrame) -> DataFrame:
     """The ten named fields of each data line as untouched text (NULL past the end)."""
     positions = [*[IMPORT_POS[c] for c in COMMODITIES], *[STOCK_POS[c] for c in COMMODITIES], COUNTRY_POS, YEAR_POS]
-    data = drop_file_headers(lines).select("line_id", split_fields("text").alias("_f"))
+    data = drop_file_headers(lines).select("line_id", split_fields("text", POSITIONAL_FIELDS).alias("_f"))
     return data.select("line_id", *[field_at("_f", p).alias(n) for p, n in zip(positions, WIDE_FIELD_NAMES)])
 
 
@@ -129,7 +141,7 @@ def long_format_balances(lines: DataFrame, layout: DataFrame, last_block_positio
     and value as written.  The layout has one row per position, so it is
     broadcast after a size check.
     """
-    data = drop_file_headers(lines).select("line_id", split_fields("text").alias("_f"))
+    data = drop_file_headers(lines).select("line_id", split_fields("text", last_block_position + 1).alias("_f"))
     cells = data.select("line_id", F.posexplode("_f").alias("position", "value")).filter(
         (F.col("position") <= last_block_position) & (trim_control("value") != "")
     )

@@ -1,6 +1,7 @@
 """End-to-end jobs: read lines, compute, write the output, report counts."""
 
 from granary.plans.jobs import (
+    run_current_panel,
     run_field_frequency,
     run_import_totals,
     run_stock_changes,
@@ -9,6 +10,7 @@ from granary.plans.jobs import (
 )
 
 __all__ = [
+    "run_current_panel",
     "run_field_frequency",
     "run_import_totals",
     "run_series_by_country",

@@ -28,6 +28,7 @@ JOBS = {
     "stock_changes": jobs.run_stock_changes,
     "series_by_country": jobs.run_series_by_country,
     "wide_load": jobs.run_wide_load,
+    "current_panel": jobs.run_current_panel,
 }
 
 
@@ -43,6 +44,7 @@ def main(argv: list[str] | None = None) -> dict:
     lines = spark.read.parquet(args.input) if args.table else read_text_lines(spark, args.input)
     report = JOBS[args.job](lines, args.output)
     report["seconds"] = round(time.perf_counter() - start, 3)
+    report["lines_per_second"] = round(report["lines_read"] / report["seconds"], 1) if report["seconds"] else None
     report["job"] = args.job
     print(json.dumps(report))
     return report

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from granary.layout import COMMODITIES, FOCUS_COUNTRIES, ROLLUP_NAMES
 from granary.operators.frequency import field_counts
 from granary.operators.imports import import_rows, sum_by_key, with_total
+from granary.operators.panel import current_panel
 from granary.operators.stocks import focus_stock_rows, stock_changes_from_rows, write_series_by_country
 from granary.operators.wide import write_wide_rows
 from granary.sinks.text import write_fixed_width_report, write_tsv, write_tuples
@@ -75,3 +76,15 @@ def run_wide_load(lines: DataFrame, output: str) -> dict:
     counted, obs = _observed(lines, "wide_load")
     write_wide_rows(counted, output)
     return {"lines_read": obs.get["lines_read"]}
+
+
+def run_current_panel(lines: DataFrame, output: str) -> dict:
+    """Write the current panel as a table keyed by (country, year).
+
+    Rows are hash-partitioned on the key and sorted by it inside each file,
+    so a later lookup or merge on the key reads one file per key.
+    """
+    counted, obs = _observed(lines, "current_panel")
+    panel = current_panel(counted).repartition("country", "year").sortWithinPartitions("country", "year")
+    panel.write.mode("errorifexists").parquet(output)
+    return {"lines_read": obs.get["lines_read"]}

@@ -60,3 +60,9 @@ def test_lenient_parse_gives_null(spark):
     assert one(spark, parse_int_or_null, " 42 ") == 42
     assert one(spark, parse_int_or_null, "n/a") is None
     assert one(spark, parse_int_or_null, "99999999999999999999") is None
+
+
+def test_split_with_a_field_limit_keeps_leading_fields_exact(spark):
+    df = spark.createDataFrame([("a,b,c,d,,",), ("a,,",), (",,,",), ("",)], "s string")
+    got = [r["f"] for r in df.select(split_fields("s", 2).alias("f")).collect()]
+    assert got == [["a", "b", "c,d"], ["a"], [], [""]]

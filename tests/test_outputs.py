@@ -90,3 +90,13 @@ def test_series_files_keep_each_country_together(spark, tmp_out):
                     prev_year = None
                 assert prev_year is None or row["year"] >= prev_year
                 prev_year = row["year"]
+
+
+def test_current_panel_written_keyed(spark, tmp_out):
+    from granary.plans.jobs import run_current_panel
+
+    texts = [wide_line("Chad", "2020", {2: "1"}), wide_line("Chad", "2020", {2: "2"}), wide_line("Chad", "2021", {2: "x"})]
+    report = run_current_panel(lines_frame(spark, texts, header="h"), f"{tmp_out}/panel")
+    assert report["lines_read"] == 4
+    rows = spark.read.parquet(f"{tmp_out}/panel").collect()
+    assert [(r["country"], r["year"], r["wheat_imports"]) for r in rows] == [("Chad", 2020, 2)]
