@@ -11,7 +11,8 @@ Two plans give the same answer:
   row of a task takes its predecessor from the last row of the previous
   non-empty task, found in a table with one row per task (its size is bounded
   by the partition count, so it is always safe to broadcast).  The staged rows
-  are checkpointed to the shared folder so both uses read the same result.
+  are written as Parquet to the shared checkpoint folder, so both uses read
+  the same result and the tail lookup reads only a few columns.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from granary.session import cut_lineage
+from granary.session import stage_table
 
 
 def _window_previous(df: DataFrame, group: list[str], order: list[str], carry: list[str]) -> DataFrame:
@@ -101,7 +102,7 @@ def _range_previous(df: DataFrame, group: list[str], order: list[str], carry: li
         + [T.StructField("_tail", T.BooleanType())]
     )
     ordered = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    staged = cut_lineage(ordered.mapInArrow(_arrow_walker(group, carry), staged_schema))
+    staged = stage_table(ordered.mapInArrow(_arrow_walker(group, carry), staged_schema), "ordered-series")
 
     keys = list(dict.fromkeys(group + carry))
     tails = staged.filter("_tail").select("_pid", *[F.col(c).alias(f"_t_{c}") for c in keys])

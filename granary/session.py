@@ -43,6 +43,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame as Parquet into a new folder of the shared checkpoint area and read it back.
+
+    Cuts lineage like a checkpoint, and the stored copy is columnar, so later
+    reads that need a few columns or rows (with pushed filters) read little.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the rows; otherwise leave the join to the planner."""
     n = df.count()
