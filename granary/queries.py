@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from granary.operators import analytics, frequency, graph, imports, panel, quality, rollups, stocks, wide
+from granary.session import stage_table
 from granary.sources.headers import drop_file_headers, drop_first_header
 from granary.sources.tables import read_areas, read_field_layout, read_sheet_files, read_sheet_lines
 
@@ -20,7 +21,8 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _panel(spark: SparkSession, folder: str) -> DataFrame:
-    return panel.current_panel(_lines(spark, folder))
+    """The current panel, staged once: queries that use it in several branches parse the lines once."""
+    return stage_table(panel.current_panel(_lines(spark, folder)), "current-panel")
 
 
 # Token counts ---------------------------------------------------------------
@@ -165,7 +167,7 @@ def long_format_balances(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Latest valid record per area and year."""
-    return _panel(spark, folder)
+    return panel.current_panel(_lines(spark, folder))
 
 
 def import_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,8 +313,9 @@ def import_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each typed line scored against the same area's other years."""
-    lines = _lines(spark, folder)
-    return analytics.import_anomaly_scores(wide.load_wide_rows(lines), panel.current_panel(lines))
+    # The typed rows are parsed once and feed both the scores and the panel.
+    valid = stage_table(wide.valid_rows_with_order(_lines(spark, folder)), "typed-rows")
+    return analytics.import_anomaly_scores(valid, panel.current_panel_from_rows(valid))
 
 
 # Incremental merges --------------------------------------------------------
