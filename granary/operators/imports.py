@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from granary.functions.fields import (
     parse_int_or_zero,
-    parse_int_strict,
-    split_fields,
     split_once,
     sql_fields_of,
     sql_is_int,

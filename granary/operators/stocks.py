@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from granary.functions.fields import (
     parse_int_strict,
-    split_fields,
     split_once,
     sql_fields_of,
     sql_is_int,
