@@ -86,8 +86,13 @@ def _arrow_walker(group: list[str], carry: list[str]):
     return walk
 
 
-def _range_previous(df: DataFrame, group: list[str], order: list[str], carry: list[str],
-                    num_partitions: int | None) -> DataFrame:
+def stage_ordered(df: DataFrame, group: list[str], order: list[str], carry: list[str],
+                  num_partitions: int | None = None) -> DataFrame:
+    """Range-partition and sort the rows, pair them within each task, and store the result.
+
+    Adds ``_pid`` (task), ``_first`` (first row of its task), ``_has_prev``,
+    ``prev_<c>`` and ``_tail`` (last row of its task).
+    """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*group, *order]
@@ -102,7 +107,12 @@ def _range_previous(df: DataFrame, group: list[str], order: list[str], carry: li
         + [T.StructField("_tail", T.BooleanType())]
     )
     ordered = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    staged = stage_table(ordered.mapInArrow(_arrow_walker(group, carry), staged_schema), "ordered-series")
+    return stage_table(ordered.mapInArrow(_arrow_walker(group, carry), staged_schema), "ordered-series")
+
+
+def _range_previous(df: DataFrame, group: list[str], order: list[str], carry: list[str],
+                    num_partitions: int | None) -> DataFrame:
+    staged = stage_ordered(df, group, order, carry, num_partitions)
 
     keys = list(dict.fromkeys(group + carry))
     tails = staged.filter("_tail").select("_pid", *[F.col(c).alias(f"_t_{c}") for c in keys])

@@ -40,3 +40,16 @@ def test_range_plan_matches_brute_force_with_a_hot_group(spark):
 def test_range_plan_on_empty_input(spark):
     df = spark.createDataFrame([], "id bigint, g string, y int")
     assert previous_in_order(df, ["g"], ["y", "id"], ["y"], num_partitions=4).collect() == []
+
+
+def test_one_hot_series_is_spread_over_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from granary.operators.series import stage_ordered
+
+    # A single series holding every row: the range plan must still use many tasks.
+    df = spark.range(20000).select(F.lit("China").alias("g"), (F.col("id") % 66).cast("int").alias("y"), F.col("id"))
+    staged = stage_ordered(df, ["g"], ["y", "id"], ["y"], num_partitions=8)
+    per_task = [r["n"] for r in staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(per_task) >= 6 and max(per_task) < 20000 / 3
+    assert staged.filter("_first").count() == len(per_task) == staged.filter("_tail").count()
