@@ -110,12 +110,12 @@ _DATA_TOKENS = f"""
   FROM (SELECT unnest({sql_fields_of('text')}) AS f FROM sheet_lines WHERE line_no <> 0)
 """
 
-# Reference SQL: token counts over the data lines.
+# Equivalent DuckDB SQL, used to test the query: token counts over the data lines.
 FIELD_FREQUENCY_SQL = f"""
 SELECT token, count(*) AS n FROM ({_DATA_TOKENS}) GROUP BY token ORDER BY token
 """
 
-# Reference SQL: token counts with only the first line of the first file dropped.
+# Equivalent DuckDB SQL, used to test the query: token counts with only the first line of the first file dropped.
 FIELD_FREQUENCY_FIRST_HEADER_SQL = f"""
 SELECT token, count(*) AS n
 FROM (
@@ -125,7 +125,7 @@ FROM (
 ) GROUP BY token ORDER BY token
 """
 
-# Reference SQL: token counts per column position.
+# Equivalent DuckDB SQL, used to test the query: token counts per column position.
 FIELD_FREQUENCY_BY_POSITION_SQL = f"""
 SELECT CAST(pos - 1 AS INTEGER) AS position, {sql_trim_of('f')} AS token, count(*) AS n
 FROM (SELECT unnest(fs) AS f, unnest(generate_series(1, len(fs))) AS pos
@@ -133,7 +133,7 @@ FROM (SELECT unnest(fs) AS f, unnest(generate_series(1, len(fs))) AS pos
 GROUP BY 1, 2
 """
 
-# Reference SQL: the hundred most frequent field values with competition rank.
+# Equivalent DuckDB SQL, used to test the query: the hundred most frequent field values with competition rank.
 MOST_FREQUENT_FIELDS_SQL = f"""
 SELECT * FROM (
   SELECT CAST(rank() OVER (ORDER BY n DESC) AS INTEGER) AS rank, token, n
@@ -141,7 +141,7 @@ SELECT * FROM (
 ) WHERE rank <= 100 ORDER BY rank, token
 """
 
-# Reference SQL: the token counts as (token,n) lines.
+# Equivalent DuckDB SQL, used to test the query: the token counts as (token,n) lines.
 FIELD_FREQUENCY_TUPLE_TEXT_SQL = f"""
 SELECT '(' || token || ',' || CAST(n AS VARCHAR) || ')' AS line FROM ({FIELD_FREQUENCY_FIRST_HEADER_SQL})
 """

@@ -57,7 +57,7 @@ def supersession_chains(files: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL: enclosing areas by recursive walk with a cycle guard.
+# Equivalent DuckDB SQL, used to test the query: enclosing areas by recursive walk with a cycle guard.
 AREA_ANCESTRY_SQL = """
 WITH RECURSIVE walk(area_id, ancestor_id, depth, path) AS (
   SELECT area_id, parent_id, 1, [parent_id] FROM areas WHERE parent_id IS NOT NULL
@@ -69,7 +69,7 @@ WITH RECURSIVE walk(area_id, ancestor_id, depth, path) AS (
 SELECT area_id, ancestor_id, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY 1, 2
 """
 
-# Reference SQL: replaced files by recursive walk with a cycle guard.
+# Equivalent DuckDB SQL, used to test the query: replaced files by recursive walk with a cycle guard.
 SUPERSESSION_CHAINS_SQL = """
 WITH RECURSIVE e AS (SELECT DISTINCT file_name AS src, supersedes AS dst FROM sheet_files WHERE supersedes IS NOT NULL),
 walk(file_name, replaced, depth, path) AS (

@@ -164,19 +164,19 @@ _SQL_IMPORT_ROWS = f"""
 _SQL_SUMS = ", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in COMMODITIES)
 _SQL_TOTAL = " + ".join(COMMODITIES)
 
-# Reference SQL: the kept lines with parsed imports.
+# Equivalent DuckDB SQL, used to test the query: the kept lines with parsed imports.
 IMPORT_ROWS_SQL = f"""
 SELECT line_id, country, {', '.join(COMMODITIES)} FROM ({_SQL_IMPORT_ROWS})
 """
 
-# Reference SQL: import totals per area.
+# Equivalent DuckDB SQL, used to test the query: import totals per area.
 IMPORT_TOTALS_SQL = f"""
 SELECT *, {_SQL_TOTAL} AS total FROM (
   SELECT country, {_SQL_SUMS} FROM ({_SQL_IMPORT_ROWS}) GROUP BY country
 ) ORDER BY country
 """
 
-# Reference SQL: import totals per area and year.
+# Equivalent DuckDB SQL, used to test the query: import totals per area and year.
 IMPORT_TOTALS_BY_YEAR_SQL = f"""
 SELECT *, {_SQL_TOTAL} AS total FROM (
   SELECT country,
@@ -187,7 +187,7 @@ SELECT *, {_SQL_TOTAL} AS total FROM (
 )
 """
 
-# Reference SQL: import totals per sending office and area.
+# Equivalent DuckDB SQL, used to test the query: import totals per sending office and area.
 IMPORT_TOTALS_BY_SOURCE_SQL = f"""
 SELECT *, {_SQL_TOTAL} AS total FROM (
   SELECT s.source, r.country, {', '.join(f'CAST(sum(r.{c}) AS BIGINT) AS {c}' for c in COMMODITIES)}
@@ -198,7 +198,7 @@ SELECT *, {_SQL_TOTAL} AS total FROM (
 )
 """
 
-# Reference SQL: import totals over files no revision supersedes.
+# Equivalent DuckDB SQL, used to test the query: import totals over files no revision supersedes.
 EFFECTIVE_IMPORT_TOTALS_SQL = f"""
 SELECT *, {_SQL_TOTAL} AS total FROM (
   SELECT country, {_SQL_SUMS} FROM ({_SQL_IMPORT_ROWS})
@@ -207,7 +207,7 @@ SELECT *, {_SQL_TOTAL} AS total FROM (
 )
 """
 
-# Reference SQL: the fixed-width report lines.
+# Equivalent DuckDB SQL, used to test the query: the fixed-width report lines.
 IMPORT_TOTALS_REPORT_SQL = f"""
 SELECT printf('%-35s\t%9d\t%9d\t%9d\t%9d\t%9d', country, {', '.join(COMMODITIES)}, total) AS line
 FROM ({IMPORT_TOTALS_SQL})

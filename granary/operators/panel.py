@@ -193,30 +193,30 @@ _SQL_PANEL = f"""
         FROM ({SQL_VALID_ROWS}) GROUP BY country, year)
 """
 
-# Reference SQL: the current panel.
+# Equivalent DuckDB SQL, used to test the query: the current panel.
 CURRENT_PANEL_SQL = _SQL_PANEL
 
-# Reference SQL: import change to the previous reported year.
+# Equivalent DuckDB SQL, used to test the query: import change to the previous reported year.
 IMPORT_CHANGES_SQL = f"""
 SELECT country, year, lag(year) OVER w AS prev_year,
        {', '.join(f'{c}_imports - lag({c}_imports) OVER w AS {c}_change' for c in COMMODITIES)}
 FROM ({_SQL_PANEL}) WINDOW w AS (PARTITION BY country ORDER BY year)
 """
 
-# Reference SQL: stock change against exactly the previous calendar year.
+# Equivalent DuckDB SQL, used to test the query: stock change against exactly the previous calendar year.
 STOCK_CHANGES_BY_CALENDAR_YEAR_SQL = f"""
 SELECT a.country, a.year, {', '.join(f'a.{c}_stocks - b.{c}_stocks AS {c}_change' for c in COMMODITIES)}
 FROM ({_SQL_PANEL}) a LEFT JOIN ({_SQL_PANEL}) b ON a.country = b.country AND b.year = a.year - 1
 """
 
-# Reference SQL: running import totals.
+# Equivalent DuckDB SQL, used to test the query: running import totals.
 CUMULATIVE_IMPORTS_SQL = f"""
 SELECT country, year,
        {', '.join(f'CAST(sum(coalesce({c}_imports, 0)) OVER w AS BIGINT) AS {c}_cum' for c in COMMODITIES)}
 FROM ({_SQL_PANEL}) WINDOW w AS (PARTITION BY country ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
-# Reference SQL: three-record moving average of stocks.
+# Equivalent DuckDB SQL, used to test the query: three-record moving average of stocks.
 STOCK_MOVING_AVERAGE_SQL = f"""
 SELECT country, year,
        {', '.join(f'avg({c}_stocks) OVER w AS {c}_avg' for c in COMMODITIES)}
@@ -228,7 +228,7 @@ _SQL_LONG_STOCKS = " UNION ALL ".join(
     for c in COMMODITIES
 )
 
-# Reference SQL: stocks with missing years interpolated.
+# Equivalent DuckDB SQL, used to test the query: stocks with missing years interpolated.
 STOCK_GAP_FILL_SQL = f"""
 WITH s AS ({_SQL_LONG_STOCKS}),
 sp AS (SELECT *, lead(year) OVER w AS ny, lead(stocks) OVER w AS ns FROM s
@@ -240,7 +240,7 @@ SELECT country, commodity, CAST(y AS INTEGER) AS year,
 FROM (SELECT *, unnest(generate_series(year + 1, ny - 1)) AS y FROM sp WHERE ny > year + 1)
 """
 
-# Reference SQL: value changes between successive versions of a record.
+# Equivalent DuckDB SQL, used to test the query: value changes between successive versions of a record.
 REVISION_HISTORY_SQL = f"""
 WITH v AS (
   SELECT *, {', '.join(f'lag({m}) OVER w AS prev_{m}' for m in MEASURES)}, lag(line_id) OVER w AS prev_line_id,
@@ -251,7 +251,7 @@ WITH v AS (
 {' UNION ALL '.join(f"SELECT country, year, '{m}' AS measure, prev_{m} AS old_value, {m} AS new_value, prev_line_id AS old_line_id, line_id AS new_line_id FROM v WHERE rn > 1 AND prev_{m} IS DISTINCT FROM {m}" for m in MEASURES)}
 """
 
-# Reference SQL: repeated (area, year) keys.
+# Equivalent DuckDB SQL, used to test the query: repeated (area, year) keys.
 DUPLICATE_COUNTRY_YEARS_SQL = f"""
 SELECT country, year, count(*) AS n_rows,
        count(DISTINCT {{{', '.join(f"'{m}': {m}" for m in MEASURES)}}}) AS n_versions,
@@ -259,7 +259,7 @@ SELECT country, year, count(*) AS n_rows,
 FROM ({SQL_VALID_ROWS}) GROUP BY country, year HAVING count(*) >= 2
 """
 
-# Reference SQL: year span and missing years per area.
+# Equivalent DuckDB SQL, used to test the query: year span and missing years per area.
 YEAR_GAPS_SQL = f"""
 SELECT country, min(year) AS first_year, max(year) AS last_year, count(DISTINCT year) AS n_years,
        list_sort(list_filter(generate_series(min(year), max(year)), lambda y: NOT list_contains(list(year), y)))::INTEGER[] AS missing

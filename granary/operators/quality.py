@@ -203,19 +203,19 @@ def file_arrival_delays(files: DataFrame, late_after_seconds: int = LATE_AFTER_S
 
 _DATA_FS = f"(SELECT line_id, file_name, {sql_fields_of('text')} AS fs FROM sheet_lines WHERE line_no <> 0)"
 
-# Reference SQL: record, file and data-line counts.
+# Equivalent DuckDB SQL, used to test the query: record, file and data-line counts.
 INPUT_RECORD_COUNT_SQL = """
 SELECT count(*) AS n_records, count(DISTINCT file_name) AS n_files,
        CAST(count(*) - count(*) FILTER (WHERE line_no = 0) AS BIGINT) AS n_data_lines
 FROM sheet_lines
 """
 
-# Reference SQL: lines per field count.
+# Equivalent DuckDB SQL, used to test the query: lines per field count.
 FIELD_COUNT_HISTOGRAM_SQL = f"""
 SELECT CAST(len({sql_fields_of('text')}) AS INTEGER) AS n_fields, count(*) AS n_lines FROM sheet_lines GROUP BY 1
 """
 
-# Reference SQL: raw spellings of the area field.
+# Equivalent DuckDB SQL, used to test the query: raw spellings of the area field.
 COUNTRY_NAME_VARIANTS_SQL = f"""
 SELECT raw, {sql_trim_of('raw')} AS trimmed, raw <> {sql_trim_of('raw')} AS padded, count(*) AS n_lines
 FROM (SELECT fs[{COUNTRY_POS + 1}] AS raw FROM {_DATA_FS}) WHERE raw IS NOT NULL GROUP BY raw
@@ -238,12 +238,12 @@ _SQL_CHECKS = " UNION ALL ".join(
     ]
 )
 
-# Reference SQL: rejected import, stock and year cells.
+# Equivalent DuckDB SQL, used to test the query: rejected import, stock and year cells.
 MEASURE_PARSE_ERRORS_SQL = f"""
 SELECT line_id, CAST(position AS INTEGER) AS position, rule, value, country FROM ({_SQL_CHECKS}) WHERE NOT ok
 """
 
-# Reference SQL: declared against received line counts.
+# Equivalent DuckDB SQL, used to test the query: declared against received line counts.
 MANIFEST_LINE_CHECK_SQL = """
 WITH l AS (SELECT file_name, CAST(count(*) FILTER (WHERE line_no > 0) AS BIGINT) AS actual_lines FROM sheet_lines GROUP BY 1),
 f AS (SELECT file_name, count(*) AS n_entries, min(declared_lines) AS declared_min, max(declared_lines) AS declared_max
@@ -257,7 +257,7 @@ SELECT coalesce(f.file_name, l.file_name) AS file_name, coalesce(f.n_entries, 0)
 FROM f FULL OUTER JOIN l ON f.file_name = l.file_name
 """
 
-# Reference SQL: header line of every file against the layout.
+# Equivalent DuckDB SQL, used to test the query: header line of every file against the layout.
 HEADER_CHECK_SQL = f"""
 WITH h AS (SELECT string_agg(name, ',' ORDER BY position) AS header FROM field_layout)
 SELECT file_name, CAST(len({sql_fields_of('text')}) AS INTEGER) AS n_fields,
@@ -266,13 +266,13 @@ SELECT file_name, CAST(len({sql_fields_of('text')}) AS INTEGER) AS n_fields,
 FROM sheet_lines, h WHERE line_no = 0
 """
 
-# Reference SQL: repeated data-line texts.
+# Equivalent DuckDB SQL, used to test the query: repeated data-line texts.
 EXACT_DUPLICATE_LINES_SQL = """
 SELECT text, count(*) AS n_lines, count(DISTINCT file_name) AS n_files, min(line_id) AS first_line_id
 FROM sheet_lines WHERE line_no <> 0 GROUP BY text HAVING count(*) >= 2
 """
 
-# Reference SQL: per-position profile of the data lines.
+# Equivalent DuckDB SQL, used to test the query: per-position profile of the data lines.
 FIELD_PROFILE_SQL = f"""
 SELECT CAST(pos - 1 AS INTEGER) AS position, count(*) AS n_present,
        count(*) FILTER (WHERE {sql_trim_of('f')} = '') AS n_empty,
@@ -284,7 +284,7 @@ GROUP BY 1
 
 _SQL_STRIP = "regexp_replace({x}, '^[\\x00-\\x20\\xa0]+|[\\x00-\\x20\\xa0]+$', '', 'g')"
 
-# Reference SQL: raw area spellings resolved against the area list.
+# Equivalent DuckDB SQL, used to test the query: raw area spellings resolved against the area list.
 AREA_NAME_RESOLUTION_SQL = f"""
 WITH r AS (SELECT raw, count(*) AS n_lines, {_SQL_STRIP.format(x='raw')} AS t
            FROM (SELECT fs[{COUNTRY_POS + 1}] AS raw FROM {_DATA_FS}) WHERE raw IS NOT NULL GROUP BY raw),
@@ -300,7 +300,7 @@ SELECT r.raw,
 FROM r JOIN e ON e.raw = r.raw JOIN al ON al.raw = r.raw
 """
 
-# Reference SQL: publication-to-arrival delay per manifest entry.
+# Equivalent DuckDB SQL, used to test the query: publication-to-arrival delay per manifest entry.
 FILE_ARRIVAL_DELAYS_SQL = f"""
 SELECT *, delay_seconds > {LATE_AFTER_SECONDS} AS late FROM (
   SELECT DISTINCT file_name, source, published_at, received_at,
@@ -308,7 +308,7 @@ SELECT *, delay_seconds > {LATE_AFTER_SECONDS} AS late FROM (
   FROM sheet_files)
 """
 
-# Reference SQL: lines and files received per UTC day.
+# Equivalent DuckDB SQL, used to test the query: lines and files received per UTC day.
 DAILY_ARRIVAL_COUNTS_SQL = """
 SELECT CAST(received_at AS DATE) AS day, count(DISTINCT file_name) AS n_files, count(*) AS n_lines,
        CAST(count(*) FILTER (WHERE line_no > 0) AS BIGINT) AS n_data_lines

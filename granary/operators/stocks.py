@@ -161,12 +161,12 @@ _SQL_FOCUS_ROWS = f"""
   WHERE {sql_trim_of(f'fs[{COUNTRY_POS + 1}]')} IN ({_FOCUS_LIST})
 """
 
-# Reference SQL: the kept focus-country records with parsed levels.
+# Equivalent DuckDB SQL, used to test the query: the kept focus-country records with parsed levels.
 FOCUS_STOCK_ROWS_SQL = _SQL_FOCUS_ROWS
 
 _SQL_W = "(PARTITION BY country ORDER BY year, wheat, maize, barley, sunflower_oil, line_id)"
 
-# Reference SQL: record-to-record stock changes of the focus countries.
+# Equivalent DuckDB SQL, used to test the query: record-to-record stock changes of the focus countries.
 STOCK_CHANGES_SQL = f"""
 SELECT country, year,
        {', '.join(f'{c} - lag({c}, 1, {c}) OVER w AS {c}_change' for c in COMMODITIES)}
@@ -175,7 +175,7 @@ WINDOW w AS {_SQL_W}
 ORDER BY country, year
 """
 
-# Reference SQL: consecutive record pairs of each focus series.
+# Equivalent DuckDB SQL, used to test the query: consecutive record pairs of each focus series.
 CONSECUTIVE_STOCK_PAIRS_SQL = f"""
 WITH pairs AS (
   SELECT country, lag(year) OVER w AS prev_year, year,
@@ -186,7 +186,7 @@ WITH pairs AS (
 ) SELECT * EXCLUDE (rn) FROM pairs WHERE rn > 1
 """
 
-# Reference SQL: net change per focus series.
+# Equivalent DuckDB SQL, used to test the query: net change per focus series.
 STOCK_CHANGE_SUMMARY_SQL = f"""
 SELECT country, count(*) AS n_records,
        min({{'y': year, 'w': wheat, 'm': maize, 'b': barley, 's': sunflower_oil}}).y AS first_year,
@@ -195,7 +195,7 @@ SELECT country, count(*) AS n_records,
 FROM ({_SQL_FOCUS_ROWS}) GROUP BY country
 """
 
-# Reference SQL: the twenty largest stock falls per commodity.
+# Equivalent DuckDB SQL, used to test the query: the twenty largest stock falls per commodity.
 LARGEST_STOCK_DROPS_SQL = f"""
 WITH ch AS (
   SELECT country, year,
@@ -248,10 +248,10 @@ FROM ({SQL_VALID_ROWS}) WINDOW w AS (PARTITION BY country ORDER BY {order})
 """
 
 
-# Reference SQL: stock changes of every area on the typed rows.
+# Equivalent DuckDB SQL, used to test the query: stock changes of every area on the typed rows.
 STOCK_CHANGES_ALL_COUNTRIES_SQL = _all_countries_sql()
 
-# Reference SQL: each focus series as one ordered list.
+# Equivalent DuckDB SQL, used to test the query: each focus series as one ordered list.
 YEARLY_STOCK_SERIES_SQL = f"""
 SELECT country,
        list({{'year': year, 'wheat': wheat, 'maize': maize, 'barley': barley, 'sunflower_oil': sunflower_oil}}
@@ -259,10 +259,10 @@ SELECT country,
 FROM ({_SQL_FOCUS_ROWS}) GROUP BY country
 """
 
-# Reference SQL: the focus records (the written files hold exactly these rows).
+# Equivalent DuckDB SQL, used to test the query: the focus records (the written files hold exactly these rows).
 SERIES_BY_COUNTRY_FILES_SQL = _SQL_FOCUS_ROWS
 
-# Reference SQL: the stock-change output lines, tab-separated.
+# Equivalent DuckDB SQL, used to test the query: the stock-change output lines, tab-separated.
 STOCK_CHANGES_TSV_SQL = f"""
 SELECT concat_ws(chr(9), country, CAST(year AS VARCHAR), {', '.join(f'CAST({c}_change AS VARCHAR)' for c in COMMODITIES)}) AS line
 FROM ({STOCK_CHANGES_SQL})

@@ -173,16 +173,16 @@ SQL_VALID_ROWS = f"""
     AND {' AND '.join(_sql_ok(p) for p in measure_positions().values())}
 """
 
-# Reference SQL: the typed table of valid data lines.
+# Equivalent DuckDB SQL, used to test the query: the typed table of valid data lines.
 LOAD_WIDE_ROWS_SQL = f"SELECT {', '.join(TYPED_COLUMNS)} FROM ({SQL_VALID_ROWS})"
 
-# Reference SQL: the ten named fields as text.
+# Equivalent DuckDB SQL, used to test the query: the ten named fields as text.
 WIDE_FIELDS_SQL = f"""
 SELECT line_id, {', '.join(f'fs[{p + 1}] AS {n}' for p, n in zip([*[IMPORT_POS[c] for c in COMMODITIES], *[STOCK_POS[c] for c in COMMODITIES], COUNTRY_POS, YEAR_POS], WIDE_FIELD_NAMES))}
 FROM (SELECT line_id, {sql_fields_of('text')} AS fs FROM sheet_lines WHERE line_no <> 0)
 """
 
-# Reference SQL: the commodity blocks unpivoted to one row per non-empty field.
+# Equivalent DuckDB SQL, used to test the query: the commodity blocks unpivoted to one row per non-empty field.
 LONG_FORMAT_BALANCES_SQL = f"""
 SELECT c.line_id, c.position, l.commodity, l.element, c.value
 FROM (SELECT line_id, CAST(pos - 1 AS INTEGER) AS position, f AS value

@@ -28,10 +28,10 @@ def drop_first_header(lines: DataFrame, names_from: DataFrame | None = None) ->
     return lines.filter(~((F.col("line_no") == 0) & (F.col("file_name") == first_file)))
 
 
-# Reference SQL: every line but the first of each file.
+# Equivalent DuckDB SQL, used to test the query: every line but the first of each file.
 LINES_WITHOUT_HEADERS_SQL = "SELECT line_id, file_name, line_no, text FROM sheet_lines WHERE line_no <> 0"
 
-# Reference SQL: every line but the first line of the first file.
+# Equivalent DuckDB SQL, used to test the query: every line but the first line of the first file.
 LINES_WITHOUT_FIRST_HEADER_SQL = """
 SELECT line_id, file_name, line_no, text FROM sheet_lines
 WHERE NOT (line_no = 0 AND file_name = (SELECT min(file_name) FROM sheet_lines))
