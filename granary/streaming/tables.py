@@ -32,9 +32,10 @@ def append_batch(path: str, partition_by: list[str] | None = None):
 def read_latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Per key, the row of the highest batch id; ``_batch_id`` is dropped."""
     stored = spark.read.parquet(path)
-    latest = stored.groupBy(*keys).agg(F.max("_batch_id").alias("_latest"))
-    cols = [c for c in stored.columns if c != "_batch_id"]
-    return stored.join(latest, [*keys]).filter(F.col("_batch_id") == F.col("_latest")).select(*cols).dropDuplicates(keys)
+    cols = [c for c in stored.columns if c != "_batch_id" and c not in keys]
+    # One aggregation (combined map-side) instead of a max followed by a join back.
+    latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*cols), "_batch_id").alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def read_unique_rows(spark: SparkSession, path: str, unique: list[str]) -> DataFrame:
