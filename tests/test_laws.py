@@ -61,3 +61,12 @@ def test_results_do_not_depend_on_partition_count(spark, folder, query):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_duplicate_lines_same_with_and_without_the_hash_prefilter(spark, folder):
+    from granary.operators.quality import exact_duplicate_lines
+
+    lines = read_sheet_lines(spark, folder)
+    filtered = sorted(map(tuple, exact_duplicate_lines(lines).collect()))
+    full = sorted(map(tuple, exact_duplicate_lines(lines, max_candidates=-1).collect()))
+    assert filtered == full and len(full) > 0
