@@ -90,3 +90,24 @@ def test_incremental_merges_resume_without_double_counting(spark, tmp_out):
     incremental.current_panel_upsert(spark, lines, panel_state, period="month")
     got = sorted(tuple(r) for r in incremental.read_panel(spark, panel_state).collect())
     assert got == sorted(tuple(r) for r in current_panel(lines).collect())
+
+
+def test_malformed_import_stops_without_committing_its_batch(spark, tmp_out):
+    import pytest
+
+    good = lines_frame(spark, [stock_line("Chad", 2000, 1, "5")], file_name="a.csv", header=HEADER)
+    bad = lines_frame(spark, [stock_line("Chad", 2001, 1, "5.0")], file_name="b.csv", start_id=50, header=HEADER)
+    bad = bad.withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 40 DAYS"))
+    state = f"{tmp_out}/state"
+    with pytest.raises(Exception):
+        incremental.incremental_import_totals(spark, good.unionByName(bad), state, period="month")
+    # The first batch stays committed; the failed one left nothing behind.
+    committed = spark.read.parquet(f"{state}/commits").select("file_name").distinct().collect()
+    assert [r["file_name"] for r in committed] == ["a.csv"]
+    assert [tuple(r) for r in incremental.read_import_totals(spark, state).collect()] == [("Chad", 5, 0, 0, 0, 5)]
+
+    landing = f"{tmp_out}/landing"
+    land(good, landing, 0)
+    land(bad, landing, 1)
+    with pytest.raises(Exception):
+        jobs.stream_import_totals(line_stream(spark, f"{landing}/drop-*"), f"{tmp_out}/out", f"{tmp_out}/ckpt")
