@@ -103,3 +103,10 @@ def test_stock_changes_series_law(spark):
     got = stock_changes(lines_frame(spark, texts)).collect()
     levels = sorted((int(t.split(",")[97]), int(t.split(",")[3])) for t in texts)
     assert sum(r["wheat_change"] for r in got) == levels[-1][1] - levels[0][1]
+
+
+def test_a_data_line_equal_to_the_header_stays(spark):
+    from granary.sources.headers import drop_file_headers
+
+    lines = lines_frame(spark, ["a,b", "h1,h2", "c,d"], header="h1,h2")
+    assert [r["text"] for r in drop_file_headers(lines).orderBy("line_no").collect()] == ["a,b", "h1,h2", "c,d"]

@@ -41,3 +41,14 @@ def test_header_rules_on_files(spark, tmp_out):
     assert sorted(r["text"] for r in drop_first_header(lines).collect()) == ["h", "x", "y"]
     counts = dict(tuple(r) for r in field_frequency(lines).collect())
     assert counts == {"x": 1, "y": 1}
+
+
+def test_compressed_files_are_numbered_too(spark, tmp_out):
+    import gzip
+
+    os.makedirs(f"{tmp_out}/gz")
+    lines = ["h"] + [f"row {i}" for i in range(50)]
+    with gzip.open(f"{tmp_out}/gz/a.csv.gz", "wt", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    got = sorted((r["line_no"], r["text"]) for r in read_text_lines(spark, f"{tmp_out}/gz").collect())
+    assert got == list(enumerate(lines))
