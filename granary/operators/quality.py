@@ -21,7 +21,7 @@ from granary.functions.fields import (
     trim_control,
 )
 from granary.layout import COMMODITIES, COUNTRY_POS, IMPORT_POS, POSITIONAL_FIELDS, STOCK_POS, YEAR_POS
-from granary.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from granary.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, stage_table
 from granary.sources.headers import drop_file_headers
 
 # Manifest delay beyond which a delivery counts as late: 30 days in seconds.
@@ -176,7 +176,12 @@ def area_name_resolution(lines: DataFrame, areas: DataFrame) -> DataFrame:
     raw = drop_file_headers(lines).select(field_at(split_fields("text", POSITIONAL_FIELDS), COUNTRY_POS).alias("raw")).filter(
         F.col("raw").isNotNull()
     )
-    counts = raw.groupBy("raw").agg(F.count(F.lit(1)).alias("n_lines")).withColumn("_t", _strip_name(F.col("raw")))
+    # One row per distinct spelling, used by three lookups: stage it once so
+    # the lines are read and split a single time.
+    counts = stage_table(
+        raw.groupBy("raw").agg(F.count(F.lit(1)).alias("n_lines")).withColumn("_t", _strip_name(F.col("raw"))),
+        "area-spellings",
+    )
     by_name = areas.select(F.col("name").alias("_t"), "area_id").distinct()
     spellings = areas.select(
         "area_id", F.explode(F.concat(F.array("name"), F.coalesce("aliases", F.array().cast("array<string>")))).alias("_s")
