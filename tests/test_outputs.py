@@ -57,7 +57,8 @@ def test_stock_changes_written_sorted_over_parts(spark, tmp_out):
              for c in ["Ukraine", "China", "India"] for y in range(2000, 2030)]
     spark.conf.set("spark.sql.shuffle.partitions", "5")
     try:
-        run_stock_changes(lines_frame(spark, texts), f"{tmp_out}/changes")
+        report = run_stock_changes(lines_frame(spark, texts), f"{tmp_out}/changes")
+        assert report["lines_read"] == 90
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     out = [l.split("\t") for l in read_lines(f"{tmp_out}/changes")]
