@@ -69,7 +69,7 @@ def test_stock_changes_written_sorted_over_parts(spark, tmp_out):
 def test_series_files_keep_each_country_together(spark, tmp_out):
     texts = [wide_line(c, str(y), {3: str(y), 27: "1", 51: "2", 75: "3"})
              for y in range(2025, 1990, -1) for c in ["China", "India", " China", "Russia"]]
-    run_series_by_country(lines_frame(spark, texts), f"{tmp_out}/series")
+    assert run_series_by_country(lines_frame(spark, texts), f"{tmp_out}/series")["lines_read"] == len(texts)
     frame = spark.read.parquet(f"{tmp_out}/series")
     from pyspark.sql import functions as F
 
