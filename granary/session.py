@@ -28,6 +28,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system it names (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/granary/{name}-{uuid.uuid4().hex}"

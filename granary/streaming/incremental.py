@@ -20,22 +20,15 @@ from granary.layout import COMMODITIES, MEASURES
 from granary.operators.imports import import_rows, sum_by_key, with_total
 from granary.operators.panel import PANEL_COLUMNS, latest_records
 from granary.operators.wide import valid_rows_with_order
-from granary.session import broadcast_if_small, cut_lineage
+from granary.session import broadcast_if_small, cut_lineage, path_exists
 from granary.sources.headers import drop_file_headers
 
 COMMIT_SCHEMA = "file_name string, batch string, seq bigint, snapshot string"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _commits(spark: SparkSession, state: str) -> DataFrame:
     path = f"{state}/commits"
-    if _path_exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], COMMIT_SCHEMA)
 

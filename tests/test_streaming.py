@@ -111,3 +111,35 @@ def test_malformed_import_stops_without_committing_its_batch(spark, tmp_out):
     land(bad, landing, 1)
     with pytest.raises(Exception):
         jobs.stream_import_totals(line_stream(spark, f"{landing}/drop-*"), f"{tmp_out}/out", f"{tmp_out}/ckpt")
+
+
+def test_raw_text_files_stream_into_a_line_table(spark, tmp_out):
+    from granary.operators.frequency import field_frequency
+    from granary.sources.text import read_text_lines
+    from granary.streaming.text import ingest_text_stream, line_table_glob, text_line_stream
+
+    drops = {
+        "a.csv": ["h1,h2", "x, y", "x,,", ""],
+        "b.csv": ["h1,h2"] + [f"v{i % 7},{i}" for i in range(200)],
+        "c.csv": ["h1,h2", "late,line"],
+    }
+    landing = f"{tmp_out}/text"
+    os.makedirs(landing)
+    for i, (name, lines) in enumerate(drops.items()):
+        path = os.path.join(landing, name)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        if i == 1:
+            # Ingest what has landed so far, then resume after the last file arrives.
+            ingest_text_stream(text_line_stream(spark, landing), f"{tmp_out}/lines", f"{tmp_out}/ckpt")
+    ingest_text_stream(text_line_stream(spark, landing), f"{tmp_out}/lines", f"{tmp_out}/ckpt")
+    ingest_text_stream(text_line_stream(spark, landing), f"{tmp_out}/lines", f"{tmp_out}/ckpt")
+    table = spark.read.parquet(line_table_glob(f"{tmp_out}/lines"))
+    got = sorted((r["file_name"], r["line_no"], r["text"]) for r in table.collect())
+    assert got == sorted((n, i, t) for n, ls in drops.items() for i, t in enumerate(ls))
+    assert table.select("line_id").distinct().count() == table.count()
+    # The ingested table feeds the streaming jobs like any line table.
+    jobs.stream_field_frequency(line_stream(spark, line_table_glob(f"{tmp_out}/lines")), f"{tmp_out}/freq", f"{tmp_out}/ck2")
+    want = sorted(map(tuple, field_frequency(read_text_lines(spark, landing)).collect()))
+    assert sorted(map(tuple, jobs.read_field_frequency(spark, f"{tmp_out}/freq").collect())) == want
