@@ -3,7 +3,8 @@
 Export files land as text.  A file is never split across micro-batches, so
 each micro-batch numbers the lines of its files with the same per-split count
 as the batch reader and appends them, as line table rows (line_id,
-file_name, line_no, received_at, text), to a Parquet folder per batch.  The
+file_name, line_no, received_at, text, plus file_path), to a Parquet folder
+per batch.  The
 other streaming jobs read that folder with
 :func:`granary.streaming.sources.line_stream`.
 
@@ -43,7 +44,7 @@ def _ingest_batch(output: str, max_split_rows: int):
             target = f"{target}-{uuid.uuid4().hex}"
         bound = batch.select("_path").distinct().count() + batch.rdd.getNumPartitions()
         lines = number_lines(batch, bound, max_split_rows, id_base=batch_id << BATCH_ID_SHIFT)
-        lines.drop("file_path").write.parquet(target)
+        lines.write.parquet(target)
 
     return run
 
