@@ -53,3 +53,19 @@ def test_one_hot_series_is_spread_over_many_tasks(spark):
     per_task = [r["n"] for r in staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()]
     assert len(per_task) >= 6 and max(per_task) < 20000 / 3
     assert staged.filter("_first").count() == len(per_task) == staged.filter("_tail").count()
+
+
+def test_pairing_carries_across_arrow_batches(spark):
+    rnd = random.Random(11)
+    rows = [{"id": i, "g": rnd.choice(["a", "b", None]), "y": rnd.randint(0, 9), "v": rnd.choice([None, 5, 7])}
+            for i in range(500)]
+    df = spark.createDataFrame(rows, "id bigint, g string, y int, v bigint")
+    want = brute_force(rows, ["g"], ["y", "v", "id"], ["y", "v"])
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = previous_in_order(df, ["g"], ["y", "v", "id"], ["y", "v"], num_partitions=3)
+        result = {r["id"]: (r["_has_prev"], r["prev_y"], r["prev_v"]) for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert result == want
