@@ -57,3 +57,17 @@ def measure_positions() -> dict[str, int]:
         out[f"{c}_imports"] = IMPORT_POS[c]
         out[f"{c}_stocks"] = STOCK_POS[c]
     return out
+
+
+def layout_rows() -> list[tuple[int, str, str | None, str | None]]:
+    """(position, name, commodity, element) for every position, built from the block rule.
+
+    Positions 0 to 95 are the four commodity blocks; 96 is the area, 97 the
+    year and 98 the note.
+    """
+    rows: list[tuple[int, str, str | None, str | None]] = []
+    for b, commodity in enumerate(COMMODITIES):
+        for e, element in enumerate(BLOCK_ELEMENTS):
+            rows.append((b * BLOCK_WIDTH + e, f"{commodity}_{element}", commodity, element))
+    rows += [(COUNTRY_POS, "country", None, None), (YEAR_POS, "year", None, None), (YEAR_POS + 1, "note", None, None)]
+    return rows

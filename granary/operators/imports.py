@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.fields import (
+    field_at,
     parse_int_or_zero,
     split_once,
     sql_fields_of,
     sql_is_int,
     sql_trim_of,
     strict_field,
-    field_at,
     trim_control,
 )
 from granary.layout import COMMODITIES, COUNTRY_POS, IMPORT_POS, POSITIONAL_FIELDS, ROLLUP_NAMES, YEAR_POS

@@ -31,6 +31,7 @@ from granary.layout import (
     POSITIONAL_FIELDS,
     STOCK_POS,
     YEAR_POS,
+    layout_rows,
     measure_positions,
 )
 from granary.session import broadcast_if_small
@@ -134,13 +135,18 @@ def wide_fields(lines: DataFrame) -> DataFrame:
     return data.select("line_id", *[field_at("_f", p).alias(n) for p, n in zip(positions, WIDE_FIELD_NAMES)])
 
 
-def long_format_balances(lines: DataFrame, layout: DataFrame, last_block_position: int = 95) -> DataFrame:
+def long_format_balances(lines: DataFrame, layout: DataFrame | None = None, last_block_position: int = 95) -> DataFrame:
     """Unpivot the commodity blocks: one row per non-empty field of positions 0 to 95.
 
-    Columns line_id, position, commodity, element (named by the layout table)
-    and value as written.  The layout has one row per position, so it is
-    broadcast after a size check.
+    Columns line_id, position, commodity, element (named by the layout table,
+    or by the block rule of :func:`granary.layout.layout_rows` when none is
+    given) and value as written.  The layout has one row per position, so it
+    is broadcast after a size check.
     """
+    if layout is None:
+        layout = lines.sparkSession.createDataFrame(
+            layout_rows(), "position int, name string, commodity string, element string"
+        )
     data = drop_file_headers(lines).select("line_id", split_fields("text", last_block_position + 1).alias("_f"))
     cells = data.select("line_id", F.posexplode("_f").alias("position", "value")).filter(
         (F.col("position") <= last_block_position) & (trim_control("value") != "")
