@@ -21,11 +21,19 @@ def test_no_python_evaluation_and_partial_aggregation(spark, folder, query):
     assert "partial_" in plan
 
 
-@pytest.mark.parametrize("query", [q.field_frequency, q.import_totals, q.load_wide_rows])
-def test_header_filter_and_pruning_reach_the_scan(spark, folder, query):
+@pytest.mark.parametrize(
+    "query, columns",
+    [
+        (q.field_frequency, {"line_id", "line_no", "text"}),
+        (q.import_totals, {"line_id", "line_no", "text"}),
+        (q.load_wide_rows, {"line_id", "file_name", "line_no", "received_at", "text"}),
+    ],
+)
+def test_header_filter_and_pruning_reach_the_scan(spark, folder, query, columns):
     plan = query(spark, folder)._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [IsNotNull(line_no), Not(EqualTo(line_no,0))]" in plan
-    assert "received_at" not in plan.split("ReadSchema:")[1].split("\n")[0] or query is q.load_wide_rows
+    schema = plan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert {field.split(":")[0] for field in schema.split(",")} == columns
 
 
 def test_split_runs_once_per_line(spark, folder):
