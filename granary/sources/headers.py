@@ -24,8 +24,11 @@ def drop_first_header(lines: DataFrame, names_from: DataFrame | None = None) ->
     name is taken from when it differs from ``lines`` (for example when
     ``lines`` carries an observation that must run once).
     """
-    first_file = (names_from if names_from is not None else lines).select(F.min("file_name")).scalar()
-    return lines.filter(~((F.col("line_no") == 0) & (F.col("file_name") == first_file)))
+    # Lines read from text files carry their full path; files in several
+    # folders are ordered by path, as a reader numbering all lines would.
+    key = "file_path" if "file_path" in lines.columns else "file_name"
+    first_file = (names_from if names_from is not None else lines).select(F.min(key)).scalar()
+    return lines.filter(~((F.col("line_no") == 0) & (F.col(key) == first_file)))
 
 
 # Equivalent DuckDB SQL, used to test the query: every line but the first of each file.

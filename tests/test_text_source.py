@@ -52,3 +52,12 @@ def test_compressed_files_are_numbered_too(spark, tmp_out):
         fh.write("\n".join(lines) + "\n")
     got = sorted((r["line_no"], r["text"]) for r in read_text_lines(spark, f"{tmp_out}/gz").collect())
     assert got == list(enumerate(lines))
+
+
+def test_first_header_follows_full_paths(spark, tmp_out):
+    write_files(f"{tmp_out}/in/a", {"z.csv": ["h", "x"]})
+    write_files(f"{tmp_out}/in/b", {"a.csv": ["h", "y"]})
+    lines = read_text_lines(spark, f"{tmp_out}/in/*/*.csv")
+    kept = sorted((r["file_name"], r["text"]) for r in drop_first_header(lines).collect())
+    # The first file by path is a/z.csv, although a.csv sorts first by name.
+    assert kept == [("a.csv", "h"), ("a.csv", "y"), ("z.csv", "x")]
