@@ -34,7 +34,7 @@ def tmp_out(tmp_path) -> str:
 
 
 def wide_line(country: str, year: str, values: dict[int, str] | None = None, width: int = 98) -> str:
-    """A comma-separated line of the export layout with the given fields filled."""
+    """A made-up comma-separated line of the export layout with the given fields filled."""
     fields = [""] * width
     fields[96] = country
     fields[97] = year
@@ -44,7 +44,7 @@ def wide_line(country: str, year: str, values: dict[int, str] | None = None, wid
 
 
 def lines_frame(spark, texts: list[str], file_name: str = "f1.csv", start_id: int = 1, header: str | None = None):
-    """A line table from texts, in order, with an optional header as line 0."""
+    """A made-up line table from texts, in order, with an optional header as line 0."""
     rows = []
     all_texts = ([header] if header is not None else []) + texts
     for i, t in enumerate(all_texts):

@@ -1,4 +1,8 @@
-"""Small worked cases of the three jobs, including the failure cases."""
+"""Small worked cases of the three jobs, including the failure cases.
+
+All lines here are made up for the tests, with deliberately malformed values
+where a case needs them.
+"""
 
 import pytest
 from pyspark.errors import PySparkException
