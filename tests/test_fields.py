@@ -66,3 +66,27 @@ def test_split_with_a_field_limit_keeps_leading_fields_exact(spark):
     df = spark.createDataFrame([("a,b,c,d,,",), ("a,,",), (",,,",), ("",)], "s string")
     got = [r["f"] for r in df.select(split_fields("s", 2).alias("f")).collect()]
     assert got == [["a", "b", "c,d"], ["a"], [], [""]]
+
+
+def split_like_the_format(line: str) -> list[str]:
+    """Plain-Python statement of the rule: split on every comma, drop trailing empty fields."""
+    parts = line.split(",")
+    while parts and parts[-1] == "" and len(parts) > 1:
+        parts.pop()
+    if parts == [""] and line != "":
+        return []
+    return parts
+
+
+def test_split_and_trim_match_a_plain_statement_of_the_rules(spark):
+    import random
+
+    rnd = random.Random(3)
+    alphabet = [",", ",", "a", "B", " ", "\t", "\x00", " ", "é", "1"]
+    lines = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(2000)]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, s string")
+    got = df.select("i", split_fields("s").alias("f"), F.transform(split_fields("s"), trim_control).alias("t")).collect()
+    for r in got:
+        line = lines[r["i"]]
+        assert r["f"] == split_like_the_format(line), repr(line)
+        assert r["t"] == [x.strip("".join(chr(c) for c in range(0x21))) for x in split_like_the_format(line)]
