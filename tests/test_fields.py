@@ -90,3 +90,18 @@ def test_split_and_trim_match_a_plain_statement_of_the_rules(spark):
         line = lines[r["i"]]
         assert r["f"] == split_like_the_format(line), repr(line)
         assert r["t"] == [x.strip("".join(chr(c) for c in range(0x21))) for x in split_like_the_format(line)]
+
+
+def test_lenient_integers_match_a_plain_statement(spark):
+    import random
+    import re
+
+    rnd = random.Random(5)
+    pieces = ["+", "-", "0", "7", "9", " ", "\t", ".", "x", "٣", "00", "9223372036854775807", "1"]
+    values = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 4))) for _ in range(1500)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    strip = "".join(chr(c) for c in range(0x21))
+    for r in df.select("i", parse_int_or_null("v").alias("n")).collect():
+        t = values[r["i"]].strip(strip)
+        ok = re.fullmatch(r"[+-]?[0-9]+", t, flags=re.ASCII) and -(2**63) <= int(t) < 2**63
+        assert r["n"] == (int(t) if ok else None), repr(values[r["i"]])
