@@ -83,7 +83,10 @@ def field_or_empty(fields: Column | str, position: int) -> Column:
 
 def strict_field(fields: Column | str, position: int) -> Column:
     """Field at a 0-based position; a line too short to have it fails the job."""
-    return _col(fields)[position]
+    arr = _col(fields)
+    return F.when(F.size(arr) > position, F.get(arr, F.lit(position))).otherwise(
+        F.raise_error(F.lit(f"line has no field at position {position}")).cast("string")
+    )
 
 
 def is_integer_text(c: Column | str) -> Column:

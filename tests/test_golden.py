@@ -114,3 +114,9 @@ def test_a_data_line_equal_to_the_header_stays(spark):
 
     lines = lines_frame(spark, ["a,b", "h1,h2", "c,d"], header="h1,h2")
     assert [r["text"] for r in drop_file_headers(lines).orderBy("line_no").collect()] == ["a,b", "h1,h2", "c,d"]
+
+
+def test_short_line_error_names_the_position(spark):
+    lines = lines_frame(spark, ["a,b,c"], header="h")
+    with pytest.raises(PySparkException, match="no field at position 96"):
+        import_totals(lines).collect()
