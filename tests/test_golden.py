@@ -120,3 +120,19 @@ def test_short_line_error_names_the_position(spark):
     lines = lines_frame(spark, ["a,b,c"], header="h")
     with pytest.raises(PySparkException, match="no field at position 96"):
         import_totals(lines).collect()
+
+
+def test_superseded_files_are_left_out_before_parsing(spark):
+    from granary.operators.imports import effective_import_totals, import_totals_by_source
+
+    old = lines_frame(spark, [imports_line("Chad", "2020", "5.0")], file_name="old.csv", header="h")
+    new = lines_frame(spark, [imports_line("Chad", "2020", "7")], file_name="new.csv", header="h", start_id=10)
+    files = spark.createDataFrame(
+        [("old.csv", "NSO", None), ("new.csv", "NSO", "old.csv"), ("new.csv", "AGRI", "old.csv")],
+        "file_name string, source string, supersedes string",
+    )
+    lines = old.unionByName(new)
+    # The malformed import sits in a superseded file, so it is never parsed.
+    assert [tuple(r) for r in effective_import_totals(lines, files).collect()] == [("Chad", 7, 0, 0, 0, 7)]
+    by_source = [tuple(r) for r in import_totals_by_source(new, files).collect()]
+    assert by_source == [("AGRI", "Chad", 7, 0, 0, 0, 7)]
