@@ -9,12 +9,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm.packing import pack_documents
+from granary.llm.secrets import scan_history
 from granary.llm.simhash import near_duplicates
 from granary.llm.tokens import token_counts
+from granary.llm.url_filter import apply_url_rules
+from granary.llm.warc import read_archives, write_archives
+from granary.session import scratch_path
 
 TOKEN_LIMIT = 512
 
@@ -42,3 +46,49 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     return near_duplicates(table(spark, folder, "documents")).select("doc_id", "fingerprint", "component_id")
+
+
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The URL rule that fits each page, and its verdict."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return apply_url_rules(table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and places of the secrets in each document, from a new ledger."""
+    found = scan_history(table(spark, folder, "documents"), scratch_path(spark, "secret-ledger"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("bigint")
+
+    spans = F.array_join(F.transform("findings", lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(spans, 256).alias("base_sha256"),
+        spans.alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages into WARC archives and list the records read back from them."""
+    archives = scratch_path(spark, "archives")
+    write_archives(table(spark, folder, "pages"), archives)
+    records = read_archives(spark, archives)
+    return records.select(
+        F.col("record_id").cast("bigint").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"),
+        "error",
+    )
