@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm.packing import pack_documents
+from granary.llm.partitions import search_neighbours
 from granary.llm.secrets import scan_history
 from granary.llm.simhash import near_duplicates
 from granary.llm.tokens import token_counts
@@ -92,3 +93,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("refers_to").cast("bigint").alias("refers_to"),
         "error",
     )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return search_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
