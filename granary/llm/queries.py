@@ -12,11 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.llm.decontamination import find_leaks
 from granary.llm.packing import pack_documents
 from granary.llm.partitions import search_neighbours
 from granary.llm.secrets import scan_history
 from granary.llm.simhash import near_duplicates
+from granary.llm.surrogates import replace_personal_data
 from granary.llm.tokens import token_counts
+from granary.llm.toxicity import learn_toxicity, toxicity_score
 from granary.llm.url_filter import apply_url_rules
 from granary.llm.warc import read_archives, write_archives
 from granary.session import scratch_path
@@ -98,3 +101,26 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return search_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """A fifth of the documents, whose labels are kept for measuring."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is toxic, learned from the labels that are not held out."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = learn_toxicity(docs, labels.where(~is_held_out(F.col("doc_id"))))
+    scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), toxicity_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark")).drop("text_hash")
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with surrogates in place of personal data; the key comes from PII_KEY, or is a public example."""
+    return replace_personal_data(table(spark, folder, "documents"), os.environ.get("PII_KEY", "example key"))
