@@ -3,19 +3,21 @@
 Breadth-first search as a loop of distributed joins: each round joins the
 frontier with the edge table and removes pairs already reached, so each
 (start, node) pair keeps its least depth and cycles end.  Rounds are as many
-as the longest chain, not the number of rows; the accumulated result is
-checkpointed each round so lineage stays short.
+as the longest chain, not the number of rows; each round's new pairs are
+checkpointed, so lineage stays short and no pair is written twice.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.session import cut_lineage
 
 
-def reachable(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reachable(edges: DataFrame) -> DataFrame:
     """All (start, node, depth) reachable from each edge source by following edges.
 
     ``edges`` has columns ``src`` and ``dst`` (non-null).  Depth 1 is a
@@ -23,18 +25,15 @@ def reachable(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """
     edges = edges.select("src", "dst").distinct()
     frontier = cut_lineage(edges.select(F.col("src").alias("start"), F.col("dst").alias("node"), F.lit(1).alias("depth")))
-    result = frontier
-    rounds = 0
+    rounds = [frontier]
     while not frontier.isEmpty():
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("reachability did not converge")
+        result = reduce(DataFrame.unionByName, rounds)
         step = frontier.join(edges, frontier["node"] == edges["src"]).select(
             "start", F.col("dst").alias("node"), (F.col("depth") + 1).alias("depth")
         ).distinct()
         frontier = cut_lineage(step.join(result.select("start", "node"), ["start", "node"], "left_anti"))
-        result = cut_lineage(result.unionByName(frontier))
-    return result
+        rounds.append(frontier)
+    return reduce(DataFrame.unionByName, rounds)
 
 
 def area_ancestry(areas: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from granary.functions.fields import (
     trim_control,
 )
 from granary.layout import COMMODITIES, COUNTRY_POS, IMPORT_POS, POSITIONAL_FIELDS, STOCK_POS, YEAR_POS
-from granary.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, stage_table
+from granary.session import stage_table
 from granary.sources.headers import drop_file_headers
 
 # Manifest delay beyond which a delivery counts as late: 30 days in seconds.
@@ -129,26 +129,22 @@ def header_check(lines: DataFrame, layout: DataFrame) -> DataFrame:
     return first.select("file_name", F.size(split_fields("text")).cast("int").alias("n_fields"), status.alias("status"))
 
 
-def exact_duplicate_lines(lines: DataFrame, max_candidates: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def exact_duplicate_lines(lines: DataFrame) -> DataFrame:
     """Data-line texts that occur on two or more lines, with line and file counts.
 
     Equal texts have equal (64-bit hash, length), so a first group-by on that
     small key finds every candidate while shuffling a few bytes per line.
-    When the candidates are few enough to broadcast (counted first), only
-    candidate lines carry their text into the exact group-by on the text;
-    otherwise every line does.  Either way the result compares whole texts.
+    Only candidate lines then reach the group-by on the whole text.
     """
     data = drop_file_headers(lines).select("line_id", "file_name", "text")
     keyed = data.withColumns({"_h": F.xxhash64("text"), "_len": F.octet_length("text")})
     candidates = keyed.groupBy("_h", "_len").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select("_h", "_len")
-    if candidates.count() <= max_candidates:
-        data = keyed.join(F.broadcast(candidates), ["_h", "_len"], "left_semi").select("line_id", "file_name", "text")
-    agg = data.groupBy("text").agg(
+    agg = keyed.join(candidates, ["_h", "_len"], "left_semi").groupBy("_h", "_len", "text").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("file_name").alias("n_files"),
         F.min("line_id").alias("first_line_id"),
     )
-    return agg.filter(F.col("n_lines") >= 2)
+    return agg.filter(F.col("n_lines") >= 2).drop("_h", "_len")
 
 
 def field_profile(lines: DataFrame) -> DataFrame:
@@ -186,10 +182,10 @@ def area_name_resolution(lines: DataFrame, areas: DataFrame) -> DataFrame:
     spellings = areas.select(
         "area_id", F.explode(F.concat(F.array("name"), F.coalesce("aliases", F.array().cast("array<string>")))).alias("_s")
     ).select("area_id", F.lower(_strip_name(F.col("_s"))).alias("_key")).distinct()
-    exact = counts.join(broadcast_if_small(by_name), "_t", "left").groupBy("raw").agg(
+    exact = counts.join(by_name, "_t", "left").groupBy("raw").agg(
         F.count_distinct("area_id").alias("_n_exact"), F.min("area_id").alias("_exact_id")
     )
-    loose = counts.withColumn("_key", F.lower("_t")).join(broadcast_if_small(spellings), "_key", "left").groupBy("raw").agg(
+    loose = counts.withColumn("_key", F.lower("_t")).join(spellings, "_key", "left").groupBy("raw").agg(
         F.count_distinct("area_id").alias("_n_alias"), F.min("area_id").alias("_alias_id")
     )
     both = counts.join(exact, "raw").join(loose, "raw")

@@ -34,7 +34,6 @@ from granary.layout import (
     layout_rows,
     measure_positions,
 )
-from granary.session import broadcast_if_small
 from granary.sources.headers import drop_file_headers
 
 TYPED_COLUMNS = ["line_id", "file_name", "received_at", "country", "year", *MEASURES]
@@ -153,7 +152,7 @@ def long_format_balances(lines: DataFrame, layout: DataFrame | None = None, last
     )
     names = layout.select(F.col("position").cast("int").alias("position"), "commodity", "element")
     return cells.withColumn("position", F.col("position").cast("int")).join(
-        broadcast_if_small(names), "position", "left"
+        names, "position", "left"
     ).select("line_id", "position", "commodity", "element", "value")
 
 

@@ -17,7 +17,8 @@ from granary.sources.tables import read_areas, read_field_layout, read_sheet_fil
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_sheet_lines(spark, folder)
+    # Delivery folders often hold the lines as one row group, which one task would parse alone.
+    return read_sheet_lines(spark, folder, spread=True)
 
 
 def _panel(spark: SparkSession, folder: str) -> DataFrame:

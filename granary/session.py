@@ -1,15 +1,10 @@
-"""Session helpers: shared scratch locations and size-checked broadcasts."""
+"""Session helpers: shared scratch locations and the spreading of small scans."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a side may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
@@ -36,6 +31,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def glob_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/granary/{name}-{uuid.uuid4().hex}"
@@ -62,24 +64,18 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; otherwise leave the join to the planner."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def spread_small_scan(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
+    """Spread a scan that has splits for at most a quarter of the cluster's cores.
 
     A file written as one row group is read by one task, so all per-line
     parsing would run on one core.  Such a scan is spread over the default
     parallelism by hashing ``keys`` (a unique id spreads evenly and, unlike
-    round-robin, needs no sort to be repeatable after a task retry).  A large
-    input (many row groups) already has enough splits and is left alone, so
-    this adds no shuffle at scale.
+    round-robin, needs no sort to be repeatable after a task retry).  This
+    shuffles the whole input, so ask for it only where parsing costs more than
+    moving the lines, as with a table in one or a few row groups.
     """
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if 4 * df.rdd.getNumPartitions() <= target:
         return df.repartition(target, *keys) if keys else df.repartition(target)
     return df

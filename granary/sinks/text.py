@@ -32,8 +32,9 @@ def write_fixed_width_report(df: DataFrame, key: str, numbers: list[str], path:
     For aggregated results (one row per key): the final sort and the write
     run in one task so the single file is in order.
     """
-    lines = df.orderBy(key).select(format_fixed_width(key, numbers, key_width, number_width).alias("value"))
-    lines.coalesce(1).write.mode("errorifexists").text(path)
+    ordered = df.repartition(1).sortWithinPartitions(key)
+    lines = ordered.select(format_fixed_width(key, numbers, key_width, number_width).alias("value"))
+    lines.write.mode("errorifexists").text(path)
 
 
 def read_text_output(spark, path: str) -> DataFrame:

@@ -14,10 +14,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_sheet_lines(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+def read_sheet_lines(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
     """Raw lines of the export files: line_id, file_name, line_no, received_at, text.
 
-    With ``spread``, a table stored in fewer splits than the cluster has
+    With ``spread``, a table stored in far fewer splits than the cluster has
     cores is spread over the cores before any per-line parsing.
     """
     lines = read_table(spark, folder, "sheet_lines")

@@ -3,7 +3,7 @@
 Files are grouped into batches by their arrival time (``period``: a
 ``date_trunc`` unit such as ``"month"``) and merged in arrival order.  Each
 merge writes a new snapshot of the stored table into its own folder, then
-appends one commit row per merged file to ``<state>/commits``.  A snapshot is
+appends one file to ``<state>/commits`` with a row per merged file.  A snapshot is
 only visible once its commit rows exist, so a run that stops mid-batch leaves
 nothing half-applied; the next run skips committed files and redoes the rest.
 Files listed twice in the manifest are merged once.
@@ -20,7 +20,7 @@ from granary.layout import COMMODITIES, MEASURES
 from granary.operators.imports import import_rows, sum_by_key, with_total
 from granary.operators.panel import PANEL_COLUMNS, latest_records
 from granary.operators.wide import valid_rows_with_order
-from granary.session import broadcast_if_small, cut_lineage, path_exists
+from granary.session import cut_lineage, path_exists
 from granary.sources.headers import drop_file_headers
 
 COMMIT_SCHEMA = "file_name string, batch string, seq bigint, snapshot string"
@@ -70,7 +70,7 @@ def _run_batches(spark, lines, state, period, max_batches, merge, empty_schema):
     for i, (batch, lo, hi) in enumerate(batches):
         if max_batches is not None and i >= max_batches:
             break
-        batch_files = broadcast_if_small(todo.filter(F.col("batch") == batch).select("file_name"))
+        batch_files = todo.filter(F.col("batch") == batch).select("file_name")
         # The time bounds let the Parquet scan skip row groups of other batches.
         batch_lines = lines.filter(F.col("received_at").between(lo, hi)).join(batch_files, "file_name", "left_semi")
         previous = spark.read.parquet(snapshot) if snapshot else spark.createDataFrame([], empty_schema)
@@ -80,7 +80,8 @@ def _run_batches(spark, lines, state, period, max_batches, merge, empty_schema):
         commit = batch_files.select(
             "file_name", F.lit(batch).alias("batch"), F.lit(seq).cast("bigint").alias("seq"), F.lit(target).alias("snapshot")
         )
-        commit.write.mode("append").parquet(f"{state}/commits")
+        # One file, which appears whole or not at all: a batch is committed for all its files or for none.
+        commit.repartition(1).write.mode("append").parquet(f"{state}/commits")
         snapshot = target
     return snapshot
 

@@ -20,7 +20,6 @@ from granary.operators.imports import import_rows, sum_by_key, with_total
 from granary.operators.series import previous_in_order
 from granary.operators.stocks import SERIES_ORDER, focus_stock_rows
 from granary.operators.wide import TYPED_COLUMNS, parse_wide_rows
-from granary.session import broadcast_if_small
 from granary.sources.headers import drop_file_headers
 from granary.streaming.tables import append_batch, read_latest_by_key, read_unique_rows, run_to_end
 
@@ -142,7 +141,7 @@ def _stock_change_batch(records_path: str, changes_path: str):
         stored = records.drop("_batch_id").dropDuplicates(["line_id"])
         key = F.struct(*order)
         starts = records.filter(F.col("_batch_id") == batch_id).groupBy("country").agg(F.min(key).alias("_start"))
-        touched = stored.join(broadcast_if_small(starts), "country")
+        touched = stored.join(starts, "country")
         tail = touched.filter(key >= F.col("_start")).select(*stored.columns, F.lit(False).alias("_anchor"))
         anchors = touched.filter(key < F.col("_start")).groupBy("country").agg(F.max(key).alias("_a")).select(
             "country", *[F.col(f"_a.{c}").alias(c) for c in order], F.lit(True).alias("_anchor")

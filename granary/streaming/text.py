@@ -8,8 +8,8 @@ per batch.  The
 other streaming jobs read that folder with
 :func:`granary.streaming.sources.line_stream`.
 
-Each batch writes to ``batch-<id>``; a batch that already wrote its folder
-completely (``_SUCCESS`` present) is skipped when it runs again, so a restart
+Each batch writes to ``batch-<id>``, or after a failed attempt to that name with
+a suffix; a batch of which any folder is complete (``_SUCCESS`` present) is skipped when it runs again, so a restart
 adds no line twice.  A write that failed before its commit is invisible to
 readers, and the retry writes to a fresh folder.
 """
@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from granary.sources.text import number_lines, raw_text_columns
-from granary.session import path_exists
+from granary.session import glob_exists, path_exists
 from granary.streaming.tables import run_to_end
 
 # line_id = batch id * 2^40 + the line's position in the batch.
@@ -38,7 +38,7 @@ def _ingest_batch(output: str, max_split_rows: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = f"{output}/batch-{batch_id:012d}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
+        if glob_exists(spark, f"{target}*/_SUCCESS"):
             return
         if path_exists(spark, target):
             target = f"{target}-{uuid.uuid4().hex}"

@@ -101,3 +101,12 @@ def test_current_panel_written_keyed(spark, tmp_out):
     assert report["lines_read"] == 4
     rows = spark.read.parquet(f"{tmp_out}/panel").collect()
     assert [(r["country"], r["year"], r["wheat_imports"]) for r in rows] == [("Chad", 2020, 2)]
+
+
+def test_report_is_in_order_from_many_partitions(spark, tmp_out):
+    from granary.sinks.text import write_fixed_width_report
+
+    rows = spark.range(500).selectExpr("format_string('k%04d', (id * 37) % 500) AS country", "id AS n").repartition(20, "n")
+    write_fixed_width_report(rows, "country", ["n"], f"{tmp_out}/report")
+    lines = [r.value for r in spark.read.text(f"{tmp_out}/report").collect()]
+    assert len(lines) == 500 and lines == sorted(lines)

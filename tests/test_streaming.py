@@ -143,3 +143,25 @@ def test_raw_text_files_stream_into_a_line_table(spark, tmp_out):
     jobs.stream_field_frequency(line_stream(spark, line_table_glob(f"{tmp_out}/lines")), f"{tmp_out}/freq", f"{tmp_out}/ck2")
     want = sorted(map(tuple, field_frequency(read_text_lines(spark, landing)).collect()))
     assert sorted(map(tuple, jobs.read_field_frequency(spark, f"{tmp_out}/freq").collect())) == want
+
+
+def test_a_repeated_text_batch_is_stored_once_after_a_failed_attempt(spark, tmp_path):
+    from granary.sources.text import raw_text_columns
+    from granary.streaming.text import _ingest_batch, line_table_glob
+
+    (tmp_path / "in.csv").write_text("a\nb\nc\n")
+    batch = raw_text_columns(spark.read.text(str(tmp_path / "in.csv")))
+    (tmp_path / "out" / "batch-000000000000" / "_temporary").mkdir(parents=True)  # what a stopped write leaves
+    for _ in range(2):
+        _ingest_batch(str(tmp_path / "out"), 1000)(batch, 0)
+    assert spark.read.parquet(line_table_glob(str(tmp_path / "out")) + "-*").count() == 3
+
+
+def test_a_batch_commits_in_one_file(spark, tmp_path):
+    from pathlib import Path
+
+    lines = lines_frame(spark, [], "f0.csv")
+    for i in range(6):
+        lines = lines.unionByName(lines_frame(spark, [wide_line("Chad", "2001", {2: str(i)})], f"f{i}.csv", start_id=10 * i))
+    incremental.incremental_import_totals(spark, lines.filter("text IS NOT NULL"), str(tmp_path / "state"))
+    assert len(list(Path(tmp_path, "state", "commits").glob("part-*"))) == 1
