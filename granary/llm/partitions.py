@@ -39,8 +39,8 @@ class Partitioner:
 def neighbour_graph(units: np.ndarray, neighbours: int) -> np.ndarray:
     """The nearest other rows of each row."""
     found = []
-    for at in range(0, len(units), 1024):
-        near = units[at : at + 1024] @ units.T
+    for at in range(0, len(units), 256):
+        near = units[at : at + 256] @ units.T
         near[np.arange(len(near)), at + np.arange(len(near))] = -np.inf
         found.append(np.argpartition(-near, neighbours - 1, axis=1)[:, :neighbours])
     return np.concatenate(found)
