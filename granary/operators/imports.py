@@ -88,6 +88,19 @@ def import_totals_by_year(lines: DataFrame, rollups: tuple[str, ...] = ROLLUP_NA
     return with_total(sum_by_key(rows, ["country", "year"])).orderBy("country", "year")
 
 
+def import_totals_by_continent_year(lines: DataFrame, areas: DataFrame,
+                                    rollups: tuple[str, ...] = ROLLUP_NAMES) -> DataFrame:
+    """Totals per (continent, year); lines of no known country come under a NULL continent.
+
+    Lines are first summed per country and year, which leaves little to join.
+    A country listed under several continents counts under each of their names.
+    """
+    continents = areas.filter(F.col("kind") == "continent").select(F.col("area_id").alias("parent_id"), F.col("name").alias("continent"))
+    members = areas.filter(F.col("kind") == "country").select(F.col("name").alias("country"), "parent_id").join(continents, "parent_id")
+    totals = import_totals_by_year(lines, rollups).join(members.select("country", "continent").distinct(), "country", "left")
+    return with_total(sum_by_key(totals, ["continent", "year"])).orderBy("continent", "year")
+
+
 def file_sources(files: DataFrame) -> DataFrame:
     """One row per listed file: its least source over repeated manifest entries."""
     return files.groupBy("file_name").agg(F.min("source").alias("source"))
@@ -186,6 +199,17 @@ SELECT *, {_SQL_TOTAL} AS total FROM (
 )
 """
 
+# Equivalent DuckDB SQL, used to test the query: import totals per continent and year.
+IMPORT_TOTALS_BY_CONTINENT_YEAR_SQL = f"""
+SELECT *, {_SQL_TOTAL} AS total FROM (
+  SELECT m.continent, t.year, {', '.join(f'CAST(sum(t.{c}) AS BIGINT) AS {c}' for c in COMMODITIES)}
+  FROM ({IMPORT_TOTALS_BY_YEAR_SQL}) t
+  LEFT JOIN (SELECT DISTINCT a.name, p.name AS continent FROM areas a JOIN areas p ON a.parent_id = p.area_id
+             WHERE a.kind = 'country' AND p.kind = 'continent') m ON t.country = m.name
+  GROUP BY 1, 2
+)
+"""
+
 # Equivalent DuckDB SQL, used to test the query: import totals per sending office and area.
 IMPORT_TOTALS_BY_SOURCE_SQL = f"""
 SELECT *, {_SQL_TOTAL} AS total FROM (

@@ -75,6 +75,11 @@ def import_totals_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return imports.import_totals_by_year(_lines(spark, folder))
 
 
+def import_totals_by_continent_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Import totals per continent and year."""
+    return imports.import_totals_by_continent_year(_lines(spark, folder), read_areas(spark, folder))
+
+
 def import_totals_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Import totals per sending office and area, each file counted once."""
     return imports.import_totals_by_source(_lines(spark, folder), read_sheet_files(spark, folder))
