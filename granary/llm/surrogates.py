@@ -37,6 +37,7 @@ ENTITIES = re.compile(
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ -]?)?(?:\(\d{3}\)|\d{3})[ -]\d{3}[ -]\d{4}(?!\w)|(?<![\w.])\+\d{8,15}(?!\w))"
     rf"|(?P<name>\b(?:{FIRST})\b(?: [^\W\d_]+)?)"
 )
+WORD = re.compile(r"[^\W\d_]+")
 
 
 def permute(number: int, size: int, key: bytes, form: str) -> int:
@@ -74,7 +75,7 @@ def encipher(text: str, key: bytes, kind: str) -> str:
 
 
 def surrogate(kind: str, entity: str, key: bytes) -> str:
-    """The replacement of one entity."""
+    """The replacement of one entity: an address, a number, a known first name or a surname."""
     if kind in ("phone", "card"):  # the same number in another form stays the same number
         digits = iter(encipher("".join(c for c in entity if c.isdigit()), key, kind))
         return "".join(next(digits) if c.isdigit() else c for c in entity)
@@ -84,10 +85,10 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
     if kind == "email":
         name, _, top = entity.lower().rpartition(".")
         return f"{encipher(name, key, kind)}.{top}"
-    first, blank, last = entity.partition(" ")
-    names = next(n for n in FIRST_NAMES if first in n)
-    new = names[permute(names.index(first), len(names), key, names[0])]
-    return new + blank + (encipher(last, key, "surname") if last[:1].isupper() else last)
+    if kind == "surname":
+        return encipher(entity, key, kind)
+    names = next(n for n in FIRST_NAMES if entity in n)
+    return names[permute(names.index(entity), len(names), key, names[0])]
 
 
 def replacer(key: bytes) -> Callable[[str], tuple[str, dict[str, int]]]:
@@ -96,12 +97,26 @@ def replacer(key: bytes) -> Callable[[str], tuple[str, dict[str, int]]]:
 
     def replace(text: str) -> tuple[str, dict[str, int]]:
         counts: dict[str, int] = {}
-
-        def new(match: re.Match) -> str:
-            counts[match.lastgroup] = counts.get(match.lastgroup, 0) + 1
-            return known(match.lastgroup, match[0])
-
-        return ENTITIES.sub(new, text), counts
+        found = list(ENTITIES.finditer(text))
+        surnames = {m[0].partition(" ")[2] for m in found if m.lastgroup == "name"}
+        surnames = {s for s in surnames if s[:1].isupper()}
+        if surnames:  # "Mark The" has no surname if "the" is a word of the text
+            surnames -= {w.capitalize() for w in WORD.findall(text) if w.islower()}
+
+        def later(match: re.Match) -> str:
+            return known("surname", match[0]) if match[0] in surnames else match[0]
+
+        parts, at = [], 0
+        for match in found:
+            kind, entity = match.lastgroup, match[0]
+            counts[kind] = counts.get(kind, 0) + 1
+            between = text[at : match.start()]
+            parts.append(WORD.sub(later, between) if surnames else between)
+            first, blank, last = entity.partition(" ") if kind == "name" else (entity, "", "")
+            parts += [known(kind, first), blank, known("surname", last) if last in surnames else last]
+            at = match.end()
+        parts.append(WORD.sub(later, text[at:]) if surnames else text[at:])
+        return "".join(parts), counts
 
     return replace
 
@@ -109,7 +124,8 @@ def replacer(key: bytes) -> Callable[[str], tuple[str, dict[str, int]]]:
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's text with surrogates for email and IP addresses, card and phone numbers, and names.
 
-    Names are known first names, with the surname that follows.  Returns the id,
+    Names are known first names, with the surname that follows; the surname is
+    replaced wherever else it stands in the text, too.  Returns the id,
     ``text`` and ``entities`` (number by kind).  A null text stays null and has
     no entities; repeated rows and null ids stay; other columns are not read.
     Keep the key secret: whoever has it can undo the replacement.

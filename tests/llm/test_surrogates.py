@@ -1,6 +1,6 @@
 import re
 
-from granary.llm.surrogates import encipher, permute, replace_personal_data, surrogate
+from granary.llm.surrogates import encipher, permute, replace_personal_data, replacer, surrogate
 
 KEY = b"made-up key"
 
@@ -18,7 +18,17 @@ def test_surrogates_keep_type_and_form():
     assert all(0 <= int(x) < 256 for x in surrogate("ip", "64.147.79.24", KEY).split("."))
     assert surrogate("card", "1234 5678 9012 3456", KEY).replace(" ", "") == surrogate("card", "1234567890123456", KEY)
     assert surrogate("email", "A.b@C.org", KEY) == surrogate("email", "a.B@c.org", KEY)
-    assert surrogate("name", "Мария Иванова", KEY).split()[0] in "Анна Мария Елена Ольга Наталья Екатерина Татьяна Ирина Светлана Юлия Дарья".split()
+    assert surrogate("name", "Мария", KEY) in "Анна Мария Елена Ольга Наталья Екатерина Татьяна Ирина Светлана Юлия Дарья".split()
+
+
+def test_later_mentions_of_a_surname_keep_their_person():
+    # Made-up people.
+    replace = replacer(KEY)
+    got, counts = replace("Anna Schmidt called. Schmidt waited for the bus, and Mark The went home. Smithson saw Anna.")
+    surname = surrogate("surname", "Schmidt", KEY)
+    first = surrogate("name", "Anna", KEY)
+    assert got.startswith(f"{first} {surname} called. {surname} waited for the bus, and {surrogate('name', 'Mark', KEY)} The went")
+    assert got.endswith(f"home. Smithson saw {first}.") and counts == {"name": 3}
 
 
 def test_documents(spark):
