@@ -38,6 +38,19 @@ def glob_exists(spark: SparkSession, pattern: str) -> bool:
     return found is not None and len(found) > 0
 
 
+def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders of a glob pattern whose write has finished."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [f.getPath().getParent().toString() for f in found or []]
+
+
+def drop_table(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written in this run and that nothing reads any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/granary/{name}-{uuid.uuid4().hex}"

@@ -11,7 +11,7 @@ the query keeps running.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.layout import COMMODITIES, MEASURES
@@ -21,7 +21,10 @@ from granary.operators.series import previous_in_order
 from granary.operators.stocks import SERIES_ORDER, focus_stock_rows
 from granary.operators.wide import TYPED_COLUMNS, parse_wide_rows
 from granary.sources.headers import drop_file_headers
-from granary.streaming.tables import append_batch, read_latest_by_key, read_unique_rows, run_to_end
+from granary.streaming.tables import append_batch, merge_batch, read_latest_by_key, read_merged, run_to_end
+
+
+RECORD_SCHEMA = "line_id bigint, country string, " + ", ".join(f"{c} bigint" for c in COMMODITIES) + ", _batch_id bigint, year int"
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool):
@@ -33,28 +36,28 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool)
 def stream_field_frequency(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True):
     """Keep token counts of the data lines current; the stored table holds the latest count per token."""
     counts = field_tokens(drop_file_headers(lines)).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    q = _start(counts, append_batch(output), checkpoint, "update", available_now)
+    q = _start(counts, merge_batch(output, ["token"]), checkpoint, "update", available_now)
     if available_now:
         run_to_end(q)
     return q
 
 
 def read_field_frequency(spark: SparkSession, output: str) -> DataFrame:
-    return read_latest_by_key(spark, output, ["token"]).select("token", "n")
+    return read_merged(spark, output).select("token", "n")
 
 
 def stream_import_totals(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True):
     """Keep import totals per area current; a malformed import stops the query before its batch commits."""
     rows = import_rows(drop_file_headers(lines))
     sums = sum_by_key(rows, ["country"])
-    q = _start(sums, append_batch(output), checkpoint, "update", available_now)
+    q = _start(sums, merge_batch(output, ["country"]), checkpoint, "update", available_now)
     if available_now:
         run_to_end(q)
     return q
 
 
 def read_import_totals(spark: SparkSession, output: str) -> DataFrame:
-    return with_total(read_latest_by_key(spark, output, ["country"]).select("country", *COMMODITIES)).orderBy("country")
+    return with_total(read_merged(spark, output).select("country", *COMMODITIES)).orderBy("country")
 
 
 def stream_current_panel(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True):
@@ -64,14 +67,14 @@ def stream_current_panel(lines: DataFrame, output: str, checkpoint: str, availab
     latest = valid.groupBy("country", "year").agg(winner).select(
         "country", "year", "_w.line_id", "_w.received_at", *[F.col(f"_w.{m}") for m in MEASURES]
     )
-    q = _start(latest, append_batch(output), checkpoint, "update", available_now)
+    q = _start(latest, merge_batch(output, ["country", "year"]), checkpoint, "update", available_now)
     if available_now:
         run_to_end(q)
     return q
 
 
 def read_current_panel(spark: SparkSession, output: str) -> DataFrame:
-    return read_latest_by_key(spark, output, ["country", "year"])
+    return read_merged(spark, output)
 
 
 def stream_wide_load(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True):
@@ -107,14 +110,14 @@ def stream_daily_arrivals(lines: DataFrame, output: str, checkpoint: str, availa
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.when(F.col("line_no") > 0, 1).otherwise(0)).cast("bigint").alias("n_data_lines"),
     )
-    q = _start(per_file, append_batch(output), checkpoint, "update", available_now)
+    q = _start(per_file, merge_batch(output, ["day", "file_name"]), checkpoint, "update", available_now)
     if available_now:
         run_to_end(q)
     return q
 
 
 def read_daily_arrivals(spark: SparkSession, output: str) -> DataFrame:
-    per_file = read_latest_by_key(spark, output, ["day", "file_name"])
+    per_file = read_merged(spark, output)
     return per_file.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.sum("n_lines").cast("bigint").alias("n_lines"),
@@ -122,37 +125,56 @@ def read_daily_arrivals(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _stock_change_batch(records_path: str, changes_path: str):
+def _year_bounds(rows: DataFrame) -> DataFrame:
+    """First and last record of each year of each series, from bounds of parts of them."""
+    return rows.groupBy("country", "year").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def _stock_change_batch(output: str):
     """foreachBatch: store new focus records, then recompute the changes they affect.
 
-    Only the tail of each touched series changes: the records from the
-    batch's earliest new record onwards.  That tail is paired again, with the
-    record just before it (found by a max over the older records, no sort)
-    as its anchor; changes before the tail stay as stored.
+    A new record can alter changes within its own year and that of the next
+    year's first record.  A small table of every year's first and last record
+    gives the neighbours, so only the records of the touched years are read.
     """
     order = [*SERIES_ORDER, "line_id"]
+    keep_bounds = merge_batch(f"{output}/years", ["country", "year"], merge=_year_bounds)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = focus_stock_rows(batch)
         # Parse errors surface here, before anything of this batch is written.
-        new.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(records_path)
-        records = spark.read.parquet(records_path)
-        stored = records.drop("_batch_id").dropDuplicates(["line_id"])
-        key = F.struct(*order)
-        starts = records.filter(F.col("_batch_id") == batch_id).groupBy("country").agg(F.min(key).alias("_start"))
-        touched = stored.join(starts, "country")
-        tail = touched.filter(key >= F.col("_start")).select(*stored.columns, F.lit(False).alias("_anchor"))
-        anchors = touched.filter(key < F.col("_start")).groupBy("country").agg(F.max(key).alias("_a")).select(
-            "country", *[F.col(f"_a.{c}").alias(c) for c in order], F.lit(True).alias("_anchor")
+        append_batch(f"{output}/records", ["_batch_id", "year"])(focus_stock_rows(batch).hint("rebalance", F.col("year")), batch_id)
+        records = spark.read.schema(RECORD_SCHEMA).parquet(f"{output}/records")
+        new = records.filter(F.col("_batch_id") == batch_id)
+        record = F.struct(*order)
+        keep_bounds(new.groupBy("country", "year").agg(F.min(record).alias("first"), F.max(record).alias("last")), batch_id)
+
+        touched = new.select("country", "year", F.lit(True).alias("touched")).distinct()
+        by_year = Window.partitionBy("country").orderBy("year")
+        years = (
+            read_merged(spark, f"{output}/years").join(touched, ["country", "year"], "left")
+            .withColumns({
+                "before": F.lag("last").over(by_year),
+                # A next year that is touched itself finds its predecessor on its own.
+                "after": F.when(F.lead("touched").over(by_year).isNull(), F.lead("first").over(by_year)),
+            })
+            .filter("touched")
         )
-        paired = previous_in_order(tail.unionByName(anchors), ["country"], order, list(COMMODITIES))
+        inside = records.join(touched, ["country", "year"], "left_semi").dropDuplicates(["line_id"])
+        inside = inside.select("country", F.col("year").alias("_part"), *order, F.lit(False).alias("_anchor"))
+
+        def neighbours(name: str, anchor: bool) -> DataFrame:
+            found = years.filter(F.col(name).isNotNull())
+            return found.select("country", F.col("year").alias("_part"), *[F.col(f"{name}.{c}") for c in order], F.lit(anchor).alias("_anchor"))
+
+        rows = inside.unionByName(neighbours("before", True)).unionByName(neighbours("after", False))
+        paired = previous_in_order(rows, ["country", "_part"], order, list(COMMODITIES))
         changes = paired.filter(~F.col("_anchor")).select(
             "line_id", "country", "year",
             *[F.when(F.col("_has_prev"), F.col(c) - F.col(f"prev_{c}")).otherwise(F.lit(0).cast("bigint")).alias(f"{c}_change")
               for c in COMMODITIES],
-        ).withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
-        changes.write.mode("append").parquet(changes_path)
+        )
+        append_batch(f"{output}/changes")(changes, batch_id)
 
     return run
 
@@ -160,12 +182,12 @@ def _stock_change_batch(records_path: str, changes_path: str):
 def stream_stock_changes(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True):
     """Maintain focus stock changes; a late older year revises its successor's change.
 
-    Each micro-batch appends its new records, then recomputes the changes of
-    the series it touched with the skew-safe ordered pairing and appends them
+    Each micro-batch appends its new records, recomputes the changes of the
+    years it touched and of each next year's first record, and appends them
     with the batch id; the stored changes of a line are those of the latest
     batch that recomputed it.
     """
-    sink = _stock_change_batch(f"{output}/records", f"{output}/changes")
+    sink = _stock_change_batch(output)
     q = (
         lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
         .trigger(**({"availableNow": True} if available_now else {"processingTime": "10 seconds"}))
@@ -187,7 +209,6 @@ __all__ = [
     "read_field_frequency",
     "read_import_totals",
     "read_stock_changes",
-    "read_unique_rows",
     "read_wide_load",
     "stream_current_panel",
     "stream_daily_arrivals",

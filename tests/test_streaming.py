@@ -165,3 +165,37 @@ def test_a_batch_commits_in_one_file(spark, tmp_path):
         lines = lines.unionByName(lines_frame(spark, [wide_line("Chad", "2001", {2: str(i)})], f"f{i}.csv", start_id=10 * i))
     incremental.incremental_import_totals(spark, lines.filter("text IS NOT NULL"), str(tmp_path / "state"))
     assert len(list(Path(tmp_path, "state", "commits").glob("part-*"))) == 1
+
+
+def test_a_stored_table_keeps_one_row_per_key_through_repeats_and_stops(spark, tmp_out):
+    from granary.streaming.tables import merge_batch, read_merged
+
+    def batch(*rows):
+        return spark.createDataFrame(list(rows), "key string, n bigint")
+
+    write = merge_batch(tmp_out, ["key"])
+    write(batch(("a", 1), ("b", 1)), 0)
+    write(batch(("a", 2)), 1)
+    os.makedirs(f"{tmp_out}/snapshot-000000000002-stopped")  # what a stopped write leaves
+    write = merge_batch(tmp_out, ["key"])  # a new run repeats the last batch
+    write(batch(("a", 2)), 1)
+    for i in range(2, 6):
+        write(batch(("b", i), ("c", 1)), i)
+    assert sorted(map(tuple, read_merged(spark, tmp_out).collect())) == [("a", 2), ("b", 5), ("c", 1)]
+    assert len([x for x in os.listdir(tmp_out) if not x.endswith("stopped")]) == 4  # two of each run
+
+
+def test_a_late_year_recomputes_only_itself_and_the_next_record(spark, tmp_out):
+    from granary.streaming.jobs import _stock_change_batch
+
+    years = [(2000, 10), (2002, 7), (2002, 9), (2005, 1), (2006, 3)]
+    first = lines_frame(spark, [stock_line("China", y, v) for y, v in years])
+    late = lines_frame(spark, [stock_line("China", 2001, 4)], start_id=100)
+    write = _stock_change_batch(tmp_out)
+    write(first, 0)
+    write(late, 1)
+    write(late, 1)
+    changes = spark.read.parquet(f"{tmp_out}/changes")
+    assert {(r.year, r.wheat_change) for r in changes.filter("_batch_id = 1").collect()} == {(2001, -6), (2002, 3)}
+    got = sorted(tuple(r) for r in jobs.read_stock_changes(spark, tmp_out).collect())
+    assert got == sorted(tuple(r) for r in stock_changes(first.unionByName(late)).collect())
