@@ -34,14 +34,16 @@ def include_trimmed_keys(df: DataFrame, column: str, values: tuple[str, ...] | l
     return df.filter(trim_control(column).isin(list(values)))
 
 
-def focus_stock_rows(lines: DataFrame, countries: tuple[str, ...] = FOCUS_COUNTRIES) -> DataFrame:
-    """line_id, country (untrimmed), year and the four parsed stock levels of every kept line."""
-    fields = split_once(lines.select("line_id", "text"), out="_fields", max_fields=POSITIONAL_FIELDS).select(
-        "line_id", "_fields", strict_field("_fields", COUNTRY_POS).alias("country")
+def focus_stock_rows(
+    lines: DataFrame, countries: tuple[str, ...] = FOCUS_COUNTRIES, ids: tuple[str, ...] = ("line_id",)
+) -> DataFrame:
+    """The columns ``ids``, country (untrimmed), year and the four parsed stock levels of every kept line."""
+    fields = split_once(lines.select(*ids, "text"), out="_fields", max_fields=POSITIONAL_FIELDS).select(
+        *ids, "_fields", strict_field("_fields", COUNTRY_POS).alias("country")
     )
     kept = include_trimmed_keys(fields, "country", countries)
     return kept.select(
-        "line_id",
+        *ids,
         "country",
         parse_int_strict(strict_field("_fields", YEAR_POS), "year", "int").alias("year"),
         *[
@@ -51,17 +53,25 @@ def focus_stock_rows(lines: DataFrame, countries: tuple[str, ...] = FOCUS_COUNTR
     )
 
 
-def with_previous_record(rows: DataFrame, method: str = "range") -> DataFrame:
+def with_previous_record(rows: DataFrame, method: str = "range", ids: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Each focus record with its predecessor's year and levels (``prev_*``)."""
-    return previous_in_order(
-        rows, ["country"], [*SERIES_ORDER, "line_id"], ["year", *COMMODITIES], method=method
-    )
+    return previous_in_order(rows, ["country"], [*SERIES_ORDER, *ids], ["year", *COMMODITIES], method=method)
+
+
+def traced_stock_changes(lines: DataFrame, countries: tuple[str, ...] = FOCUS_COUNTRIES) -> DataFrame:
+    """The stock changes with the file and line that each record comes from."""
+    ids = ("file_name", "line_no")
+    return _changes(with_previous_record(focus_stock_rows(lines, countries, ids), ids=ids), *ids)
 
 
 def stock_changes_from_rows(rows: DataFrame, method: str = "range") -> DataFrame:
     """country, year and four changes; 0 for a series' first record."""
-    paired = with_previous_record(rows, method)
+    return _changes(with_previous_record(rows, method))
+
+
+def _changes(paired: DataFrame, *ids: str) -> DataFrame:
     return paired.select(
+        *ids,
         "country",
         "year",
         *[

@@ -16,6 +16,7 @@ from granary.functions.fields import (
     field_or_empty,
     is_integer_text,
     materialize,
+    parse_int_or_null,
     split_fields,
     split_once,
     sql_fields_of,
@@ -108,17 +109,67 @@ def write_wide_rows(lines: DataFrame, path: str) -> None:
 
 
 def read_typed_rows(spark, path: str) -> DataFrame:
-    """The valid part of a folder written by :func:`write_wide_rows`."""
-    return spark.read.parquet(path).filter(F.col("status") == "valid").select(*TYPED_COLUMNS)
+    """The typed rows of a folder written by :func:`write_wide_rows`, recovered ones included."""
+    return spark.read.parquet(path).filter(F.col("status").isin("valid", "recovered")).select(*TYPED_COLUMNS)
 
 
 def read_quarantine(spark, path: str) -> DataFrame:
-    """The quarantine part of a folder written by :func:`write_wide_rows`."""
-    return spark.read.parquet(path).filter(F.col("status") == "quarantine").select(
+    """The lines of a folder written by :func:`write_wide_rows` that are neither valid nor recovered."""
+    stored = spark.read.parquet(path)
+    recovered = stored.filter(F.col("status") == "recovered").select("line_id")
+    return stored.filter(F.col("status") == "quarantine").join(recovered, "line_id", "left_anti").select(
         "line_id", "file_name", "line_no", "text", "reason"
     )
 
 
+DECIMAL_PATTERN = "^[+-]?[0-9]+[.][0-9]+$"
+
+
+def repair_lines(rejected: DataFrame) -> DataFrame:
+    """Typed rows of rejected lines after repair of the known faults.
+
+    A year loses the asterisks at its end.  A decimal import or stock is rounded
+    to the nearest integer, halves away from zero; any other text, or a result
+    beyond 64 bits, becomes NULL.  ``repaired`` names the measures changed this
+    way.  ``status`` is ``recovered``, or ``rejected`` where the year still isn't
+    an integer.  The other columns of the input stay.
+    """
+    fields = split_once(rejected, out="_f", max_fields=POSITIONAL_FIELDS)
+    year = parse_int_or_null(F.rtrim(trim_control(field_or_empty("_f", YEAR_POS)), F.lit("*")), "int")
+    measures, changed = [], []
+    for name, pos in measure_positions().items():
+        text = trim_control(field_or_empty("_f", pos))
+        whole = parse_int_or_null(text)
+        away = F.when(text.rlike("[.][5-9]"), F.when(text.startswith("-"), -1).otherwise(1)).otherwise(0)
+        rounded = F.when(text.rlike(DECIMAL_PATTERN), F.try_add(F.substring_index(text, ".", 1).try_cast("bigint"), away.cast("bigint")))
+        measures.append(F.coalesce(whole, rounded).alias(name))
+        changed.append(F.when((text != "") & whole.isNull(), F.lit(name)))
+    return fields.select(
+        *[c for c in rejected.columns if c not in ("text", "reason")],
+        F.when(year.isNull(), "rejected").otherwise("recovered").alias("status"),
+        trim_control(field_or_empty("_f", COUNTRY_POS)).alias("country"),
+        year.alias("year"),
+        *measures,
+        F.array_compact(F.array(*changed)).alias("repaired"),
+    )
+
+
+def recover_quarantined_lines(lines: DataFrame) -> DataFrame:
+    """Every data line that the typed load rejects, repaired where its faults are known."""
+    return repair_lines(quarantined_lines(lines).select("line_id", "text"))
+
+
+def recover_wide_rows(spark, path: str) -> None:
+    """Add the lines that can be repaired to the typed rows of a folder written by :func:`write_wide_rows`.
+
+    The rest stays in the quarantine with its reason.  A folder is worked
+    through once; a second run is refused.
+    """
+    waiting = spark.read.parquet(path).filter(F.col("status") == "quarantine").select("line_id", "file_name", "received_at", "line_no", "text")
+    recovered = repair_lines(waiting).filter(F.col("status") == "recovered")
+    recovered.select(*TYPED_COLUMNS, "line_no").write.mode("errorifexists").parquet(f"{path}/status=recovered")
+
+
 WIDE_FIELD_NAMES = [
     *[f"{c}_imports" for c in COMMODITIES],
     *[f"{c}_stocks" for c in COMMODITIES],
@@ -196,3 +247,30 @@ FROM (SELECT line_id, CAST(pos - 1 AS INTEGER) AS position, f AS value
       WHERE pos <= 96 AND {sql_trim_of('f')} <> '') c
 LEFT JOIN field_layout l ON l.position = c.position
 """
+
+
+def _sql_repaired(position: int) -> str:
+    text = sql_trim_of(f"coalesce(fs[{position + 1}], '')")
+    # Wide decimals round halves away from zero.
+    return f"""CASE WHEN {sql_is_int(text)} THEN TRY_CAST({text} AS BIGINT)
+      WHEN regexp_full_match({text}, '[+-]?[0-9]+[.][0-9]+') THEN TRY_CAST(round(TRY_CAST({text} AS DECIMAL(38, 10))) AS BIGINT) END"""
+
+
+def _sql_was_repaired(name: str, position: int) -> str:
+    text = sql_trim_of(f"coalesce(fs[{position + 1}], '')")
+    return f"CASE WHEN {text} <> '' AND NOT {_sql_ok(position)} THEN '{name}' END"
+
+
+_SQL_YEAR = sql_trim_of(f"coalesce(fs[{YEAR_POS + 1}], '')")
+_SQL_REPAIRED_YEAR = sql_trim_of(f"rtrim({_SQL_YEAR}, '*')")
+
+# Equivalent DuckDB SQL, used to test the query: the rejected lines after repair.
+RECOVER_QUARANTINED_LINES_SQL = f"""
+SELECT line_id, CASE WHEN year IS NULL THEN 'rejected' ELSE 'recovered' END AS status, country, year, {', '.join(MEASURES)},
+       list_filter([{', '.join(f'was_{n}' for n in MEASURES)}], lambda x: x IS NOT NULL) AS repaired
+FROM (SELECT line_id, {sql_trim_of(f"coalesce(fs[{COUNTRY_POS + 1}], '')")} AS country,
+             CASE WHEN {sql_is_int(_SQL_REPAIRED_YEAR)} THEN TRY_CAST({_SQL_REPAIRED_YEAR} AS INTEGER) END AS year,
+             {', '.join(f'{_sql_repaired(p)} AS {n}, {_sql_was_repaired(n, p)} AS was_{n}' for n, p in measure_positions().items())}
+      FROM (SELECT line_id, {sql_fields_of('text')} AS fs FROM sheet_lines WHERE line_no <> 0)
+      WHERE {_sql_typed(YEAR_POS, 'INTEGER')} IS NULL OR NOT ({' AND '.join(_sql_ok(p) for p in measure_positions().values())}))
+"""

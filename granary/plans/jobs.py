@@ -13,7 +13,7 @@ from granary.layout import COMMODITIES, FOCUS_COUNTRIES, ROLLUP_NAMES
 from granary.operators.frequency import field_counts
 from granary.operators.imports import import_rows, sum_by_key, with_total
 from granary.operators.panel import current_panel
-from granary.operators.stocks import focus_stock_rows, stock_changes_from_rows, write_series_by_country
+from granary.operators.stocks import focus_stock_rows, stock_changes_from_rows, traced_stock_changes, write_series_by_country
 from granary.operators.wide import write_wide_rows
 from granary.sinks.text import write_fixed_width_report, write_tsv, write_tuples
 from granary.sources.headers import drop_file_headers, drop_first_header
@@ -68,6 +68,14 @@ def run_stock_changes(lines: DataFrame, output: str, countries: tuple[str, ...]
     return {"lines_read": lines.count()}
 
 
+def run_traced_stock_changes(lines: DataFrame, output: str, table: str, countries: tuple[str, ...] = FOCUS_COUNTRIES) -> dict:
+    """Like :func:`run_stock_changes`; also stores every change with its file and line as a Parquet table."""
+    traced_stock_changes(lines, countries).write.mode("errorifexists").parquet(table)
+    changes = lines.sparkSession.read.parquet(table).orderBy("country", "year")
+    write_tsv(changes, ["country", "year", *[f"{c}_change" for c in COMMODITIES]], output)
+    return {"lines_read": lines.count()}
+
+
 def run_series_by_country(lines: DataFrame, output: str, countries: tuple[str, ...] = FOCUS_COUNTRIES) -> dict:
     """Write the focus records clustered by country, each country's rows together in year order."""
     counted, obs = _observed(lines, "series_by_country")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from granary.operators import analytics, frequency, graph, imports, panel, quality, rollups, stocks, wide
+from granary.operators import accounts, analytics, deliveries, frequency, graph, imports, panel, quality, rollups, stocks, wide
 from granary.session import stage_table
 from granary.sources.headers import drop_file_headers, drop_first_header
 from granary.sources.tables import read_areas, read_field_layout, read_sheet_files, read_sheet_lines
@@ -164,6 +164,11 @@ def load_wide_rows(spark: SparkSession, folder: str) -> DataFrame:
     return wide.load_wide_rows(_lines(spark, folder))
 
 
+def recover_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that the typed load rejects, repaired where their faults are known."""
+    return wide.recover_quarantined_lines(_lines(spark, folder))
+
+
 def long_format_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Commodity blocks unpivoted to one row per non-empty field."""
     return wide.long_format_balances(_lines(spark, folder), read_field_layout(spark, folder))
@@ -211,6 +216,21 @@ def duplicate_country_years(spark: SparkSession, folder: str) -> DataFrame:
     return panel.duplicate_country_years(wide.load_wide_rows(_lines(spark, folder)))
 
 
+def supply_balance_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Supply, unexplained residual, import dependency and self-sufficiency per area, year and commodity."""
+    return accounts.supply_balance_accounts(_lines(spark, folder))
+
+
+def delivery_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each delivered file was new, changed the panel, confirmed it or was rejected."""
+    return deliveries.delivery_effects(_lines(spark, folder))
+
+
+def source_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sending offices' imports agree, per commodity and pair of offices."""
+    return deliveries.source_agreement(_lines(spark, folder), read_sheet_files(spark, folder))
+
+
 def year_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Span of years per area and the years missing inside it."""
     return panel.year_gaps(wide.load_wide_rows(_lines(spark, folder)))
