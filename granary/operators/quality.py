@@ -172,12 +172,14 @@ def area_name_resolution(lines: DataFrame, areas: DataFrame) -> DataFrame:
     raw = drop_file_headers(lines).select(field_at(split_fields("text", POSITIONAL_FIELDS), COUNTRY_POS).alias("raw")).filter(
         F.col("raw").isNotNull()
     )
-    # One row per distinct spelling, used by three lookups: stage it once so
-    # the lines are read and split a single time.
-    counts = stage_table(
-        raw.groupBy("raw").agg(F.count(F.lit(1)).alias("n_lines")).withColumn("_t", _strip_name(F.col("raw"))),
-        "area-spellings",
-    )
+    return resolve_spellings(raw.groupBy("raw").agg(F.count(F.lit(1)).alias("n_lines")), areas)
+
+
+def resolve_spellings(spellings: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add ``status`` and ``area_id`` to distinct spellings (``raw``, never null) with their line counts (``n_lines``)."""
+    # Three lookups use the spellings: stage them once so that the lines are
+    # read and split a single time.
+    counts = stage_table(spellings.withColumn("_t", _strip_name(F.col("raw"))), "area-spellings")
     by_name = areas.select(F.col("name").alias("_t"), "area_id").distinct()
     spellings = areas.select(
         "area_id", F.explode(F.concat(F.array("name"), F.coalesce("aliases", F.array().cast("array<string>")))).alias("_s")

@@ -24,6 +24,7 @@ JOB_NAMES = (
     "current_panel",
     "field_frequency",
     "field_frequency_tuples",
+    "import_estimates",
     "import_totals",
     "series_by_country",
     "stock_changes",
@@ -45,6 +46,7 @@ def _jobs() -> dict:
         "series_by_country": jobs.run_series_by_country,
         "wide_load": jobs.run_wide_load,
         "current_panel": jobs.run_current_panel,
+        "import_estimates": jobs.run_import_estimates,
     }
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from granary.layout import COMMODITIES, FOCUS_COUNTRIES, ROLLUP_NAMES
+from granary.operators.estimates import estimate_errors, missing_import_estimates
 from granary.operators.frequency import field_counts
 from granary.operators.imports import import_rows, sum_by_key, with_total
 from granary.operators.panel import current_panel
@@ -100,3 +101,15 @@ def run_current_panel(lines: DataFrame, output: str) -> dict:
     panel = current_panel(counted).repartition("country", "year").sortWithinPartitions("country", "year")
     panel.write.mode("errorifexists").parquet(output)
     return {"lines_read": obs.get["lines_read"]}
+
+
+def run_import_estimates(lines: DataFrame, output: str) -> dict:
+    """Write the panel's imports with their estimates.
+
+    Also returns ``errors``: per commodity the summed error of the estimates and,
+    to compare, that of the mean of each area's other years.
+    """
+    counted, obs = _observed(lines, "import_estimates")
+    missing_import_estimates(counted).write.mode("errorifexists").parquet(output)
+    errors = estimate_errors(lines.sparkSession.read.parquet(output)).orderBy("commodity")
+    return {"lines_read": obs.get["lines_read"], "errors": [row.asDict() for row in errors.collect()]}

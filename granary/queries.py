@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from granary.operators import accounts, analytics, deliveries, frequency, graph, imports, panel, quality, rollups, stocks, wide
-from granary.session import stage_table
+from granary.operators import accounts, analytics, deliveries, estimates, facts, frequency, graph, imports, panel, quality, rollups, stocks, wide
+from granary.session import scratch_path, stage_table
 from granary.sources.headers import drop_file_headers, drop_first_header
 from granary.sources.tables import read_areas, read_field_layout, read_sheet_files, read_sheet_lines
 
@@ -174,6 +174,13 @@ def long_format_balances(spark: SparkSession, folder: str) -> DataFrame:
     return wide.long_format_balances(_lines(spark, folder), read_field_layout(spark, folder))
 
 
+def harmonised_balance_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures of the latest line per reference area and year, written by year and read back."""
+    out = scratch_path(spark, "balance-facts")
+    facts.write_balance_facts(_lines(spark, folder), read_areas(spark, folder), read_field_layout(spark, folder), out)
+    return facts.read_balance_facts(spark, out)
+
+
 # Current panel --------------------------------------------------------------
 
 def current_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,11 +351,15 @@ def import_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.import_anomaly_scores(valid, panel.current_panel_from_rows(valid))
 
 
+def missing_import_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel's imports with an estimate for each, learned from the line's other figures."""
+    return estimates.missing_import_estimates(_lines(spark, folder))
+
+
 # Incremental merges --------------------------------------------------------
 
 def incremental_import_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Import totals merged file batch by file batch into a new stored state."""
-    from granary.session import scratch_path
     from granary.streaming import incremental
 
     state = scratch_path(spark, "incremental-import-totals")
@@ -358,7 +369,6 @@ def incremental_import_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_panel_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current panel merged file batch by file batch into a new stored state."""
-    from granary.session import scratch_path
     from granary.streaming import incremental
 
     state = scratch_path(spark, "current-panel-upsert")
@@ -377,7 +387,6 @@ def _written_lines(spark: SparkSession, path: str) -> DataFrame:
 def stock_changes_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """The stock-change job's tab-separated output, written and read back as lines."""
     from granary.plans.jobs import run_stock_changes
-    from granary.session import scratch_path
 
     out = scratch_path(spark, "stock-changes-tsv")
     run_stock_changes(_lines(spark, folder), out)
@@ -387,7 +396,6 @@ def stock_changes_tsv(spark: SparkSession, folder: str) -> DataFrame:
 def field_frequency_tuple_text(spark: SparkSession, folder: str) -> DataFrame:
     """The tuple form of the token counts, written and read back as lines."""
     from granary.plans.jobs import run_field_frequency
-    from granary.session import scratch_path
 
     out = scratch_path(spark, "field-frequency-tuples")
     run_field_frequency(_lines(spark, folder), out, form="tuples")
@@ -397,7 +405,6 @@ def field_frequency_tuple_text(spark: SparkSession, folder: str) -> DataFrame:
 def import_totals_report(spark: SparkSession, folder: str) -> DataFrame:
     """The fixed-width import report, written as one file and read back as lines."""
     from granary.plans.jobs import run_import_totals
-    from granary.session import scratch_path
 
     out = scratch_path(spark, "import-report")
     run_import_totals(_lines(spark, folder), out)
