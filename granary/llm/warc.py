@@ -137,7 +137,7 @@ def parse_record(data: bytes) -> dict:
         "record_id": page("warc-record-id"), "record_type": fields["warc-type"], "refers_to": page("warc-refers-to"),
         "url": fields.get("warc-target-uri"), "payload_bytes": size, "payload_digest": digest,
         "payload": payload if fields["warc-type"] == "response" else None, "error": None,
-    }
+    }
 
 
 def records_of(data: bytes) -> Iterator[dict]:

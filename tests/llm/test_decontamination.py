@@ -20,7 +20,7 @@ def test_finds_plain_and_reparameterised_items(spark):
     docs = [
         (1, filler(300) + " " + ITEM + " " + filler(200)), (2, f"{filler(9)}. {changed} {filler(9)}"), (3, f"{filler(9)} {mixed}"), (4, f"{half} {filler(30)}"),
         (5, filler(500)), (6, None), (7, ""), (8, ITEM.lower()), (1, None), (9, " ".join(f"{w} {filler(40)}" for w in ITEM.split())),
-    ]
+    ]
     got = leaks(spark, [(*d, "x", 1) for d in docs], [(10, ITEM), (11, "too short"), (12, None), (13, filler(40))])
     assert (1, 10, True) in got and (2, 10, False) in got
     assert {d for d, *_ in got} <= {1, 2, 8}

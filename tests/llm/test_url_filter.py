@@ -28,7 +28,7 @@ def test_longest_fitting_rule_wins(spark):
         None, "", "no scheme", "://", "http://", "http://com", "http://com/", "HTTP://WWW.Example.COM/en/x?q#f", "http://m.example.com/en/",
         "http://example.com/en", "http://example.com?/en/", "http://example.com#/en/", "http://badexample.com/en/", "http://a.net/es/1", "http://net/fr/",
         "http://net/de/", "x://a.com:80/", "http://.com/", "http://com./", "http://a..com//en/", "http://É.com/É", "a://b.com/c://d.net/es/", "http://x.com/\nen", "h://" + "a." * 3000 + "com/" + "p" * 9000,
-    ]
+    ]
     check(spark, urls + urls, RULES)
 
 
