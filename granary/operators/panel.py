@@ -160,11 +160,15 @@ def revision_history(lines: DataFrame) -> DataFrame:
 
 def duplicate_country_years(valid: DataFrame) -> DataFrame:
     """(area, year) keys with two or more rows and whether the repeats agree."""
-    agg = valid.groupBy("country", "year").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    # Equal rows of a file are folded first; two distinct counts make copies of every row they read.
+    versions = valid.groupBy("country", "year", "file_name", *MEASURES).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("received_at").alias("_received")
+    )
+    agg = versions.groupBy("country", "year").agg(
+        F.sum("_n").alias("n_rows"),
         F.count_distinct(F.struct(*MEASURES)).alias("n_versions"),
         F.count_distinct("file_name").alias("n_files"),
-        F.max("received_at").alias("last_received"),
+        F.max("_received").alias("last_received"),
     )
     return agg.filter(F.col("n_rows") >= 2)
 

@@ -106,7 +106,8 @@ def stage_ordered(df: DataFrame, group: list[str], order: list[str], carry: list
         + [T.StructField(f"prev_{c}", df.schema[c].dataType, True) for c in carry]
         + [T.StructField("_tail", T.BooleanType())]
     )
-    ordered = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    # Range partitioning samples its input first; from a stored copy, so the lines behind it are parsed once.
+    ordered = stage_table(df, "series-rows").repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
     return stage_table(ordered.mapInArrow(_arrow_walker(group, carry), staged_schema), "ordered-series")
 
 

@@ -58,23 +58,20 @@ def run_import_totals(lines: DataFrame, output: str, rollups: tuple[str, ...] =
 
 
 def run_stock_changes(lines: DataFrame, output: str, countries: tuple[str, ...] = FOCUS_COUNTRIES) -> dict:
-    """Write country, year and four stock changes joined by tabs, sorted by country and year.
-
-    The series pairing samples its input to choose range boundaries, so an
-    observation under it would see some lines twice; the lines are counted in
-    a pass of their own instead (from file metadata alone for Parquet).
-    """
-    changes = stock_changes_from_rows(focus_stock_rows(lines, countries)).orderBy("country", "year")
+    """Write country, year and four stock changes joined by tabs, sorted by country and year."""
+    counted, obs = _observed(lines, "stock_changes")
+    changes = stock_changes_from_rows(focus_stock_rows(counted, countries)).orderBy("country", "year")
     write_tsv(changes, ["country", "year", *[f"{c}_change" for c in COMMODITIES]], output)
-    return {"lines_read": lines.count()}
+    return {"lines_read": obs.get["lines_read"]}
 
 
 def run_traced_stock_changes(lines: DataFrame, output: str, table: str, countries: tuple[str, ...] = FOCUS_COUNTRIES) -> dict:
     """Like :func:`run_stock_changes`; also stores every change with its file and line as a Parquet table."""
-    traced_stock_changes(lines, countries).write.mode("errorifexists").parquet(table)
+    counted, obs = _observed(lines, "traced_stock_changes")
+    traced_stock_changes(counted, countries).write.mode("errorifexists").parquet(table)
     changes = lines.sparkSession.read.parquet(table).orderBy("country", "year")
     write_tsv(changes, ["country", "year", *[f"{c}_change" for c in COMMODITIES]], output)
-    return {"lines_read": lines.count()}
+    return {"lines_read": obs.get["lines_read"]}
 
 
 def run_series_by_country(lines: DataFrame, output: str, countries: tuple[str, ...] = FOCUS_COUNTRIES) -> dict:
