@@ -194,14 +194,24 @@ def train_machine(toxic: list[str], clean: list[str], cost: float = 10.0) -> np.
     return weights
 
 
+def share_at_odds(rate: float, times: float) -> float:
+    """The share whose odds are so many times those of ``rate``; below 1 for every rate below 1."""
+    return times * rate / (1 - rate + times * rate)
+
+
 def _odds_line(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic regression, lightly held towards zero."""
+    """Slope and offset of a logistic regression, lightly held towards zero.
+
+    Where most labels are toxic, both classes weigh the same: such labels were
+    picked, and a text without toxic fragments must not count as toxic for it.
+    """
     x = np.stack([margins, np.ones(len(margins))], 1)
+    weight = np.where(labels > 0, min(1.0, (1 - labels.mean()) / labels.mean()), 1.0)
     line = np.zeros(2)
     for _ in range(50):
         chance = 1 / (1 + np.exp(-x @ line))
-        slope = x.T @ (labels - chance) - np.array([0.01, 1e-3]) * line
-        bend = (x * (chance * (1 - chance))[:, None]).T @ x + np.diag([0.01, 1e-3])
+        slope = x.T @ (weight * (labels - chance)) - np.array([0.01, 1e-3]) * line
+        bend = (x * (weight * chance * (1 - chance))[:, None]).T @ x + np.diag([0.01, 1e-3])
         step = np.linalg.solve(bend, slope)
         line = line + np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-6:
@@ -263,11 +273,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     own = F.col("toxic") / F.col("n")
     # Log-likelihood gain of the word's own rate of toxic documents over the common one, against chance among so many words.
     gain = F.col("toxic") * F.log(own / rate) + F.when(own < 1, (F.col("n") - F.col("toxic")) * F.log((1 - own) / (1 - rate))).otherwise(0)
-    told = (own > max(0.5, 2 * rate)) & (gain > float(np.log(max(2, often.count()))))
+    told = (own > max(0.5, share_at_odds(rate, 3))) & (gain > float(np.log(max(2, often.count()))))
     found = often.where(told).orderBy(F.desc(gain), "word").limit(CLEAN_FRAGMENTS).select("word")
     seen = places.where("label = 1").join(F.broadcast(found), "word").groupBy("word").agg(F.collect_set("company").alias("places"))
     toxic = independent_words({r.word: set(r.places) for r in seen.collect()}, totals.toxic)[: LANDMARKS // 2]
-    clean_words = counts.where(own <= 1.5 * rate)
+    clean_words = counts.where(own <= share_at_odds(rate, 1.5))
     order, clean, model = F.xxhash64("word"), {}, ToxicityModel(np.zeros(SYMBOLS**3, np.float32))
     for _ in range(HARD_ROUNDS):
         hardest = clean_words.orderBy(order, "word").limit(CLEAN_FRAGMENTS).select("word").collect()

@@ -31,6 +31,15 @@ def test_held_out_accuracy_and_disguised_insults(spark, corpus):
     assert all(0 <= r[0] < 0.5 for r in odd.select(toxicity_score(model)).collect())
 
 
+@pytest.mark.parametrize("clean_labels", [150, 75])
+def test_half_or_two_thirds_of_the_labels_toxic(corpus, clean_labels):
+    toxic = corpus.where("toxic = 1")
+    labels = toxic.union(corpus.where("toxic = 0").orderBy("doc_id").limit(clean_labels)).select("doc_id", "toxic")
+    model = learn_toxicity(corpus.drop("toxic"), labels)
+    seen = corpus.select("toxic", toxicity_score(model).alias("score")).collect()
+    assert sum((r.score >= 0.5) == bool(r.toxic) for r in seen) >= 0.95 * len(seen)
+
+
 def test_labels_of_one_kind_or_none(corpus):
     for labels in (corpus.where("toxic = 0"), corpus.limit(0)):
         model = learn_toxicity(corpus.drop("toxic"), labels.select("doc_id", "toxic"))
