@@ -26,6 +26,14 @@ def test_finds_plain_and_reparameterised_items(spark):
     assert {d for d, *_ in got} <= {1, 2, 8}
 
 
+def test_names_that_begin_sentences_and_names_of_several_words(spark):
+    item = "Tom has 3 apples. Tom buys 5 more. How many apples does Tom have?"
+    town = "Anna drives from Paris to Rome. Paris is 1400 km away. How long does she drive from Paris at 100 km per hour?"
+    docs = [item.replace("Tom", "Anna"), item.replace("Tom", "Mary Ann"), item.upper(), town.replace("Paris", "New York").replace("Anna", "Tom"), "Tom has a dog. Anna buys 5 more. How are you?"]
+    got = leaks(spark, [(i, d, "x", 1) for i, d in enumerate(docs)], [(10, item), (11, town)])
+    assert got == [(0, 10, False), (1, 10, False), (2, 10, True), (3, 11, False)]
+
+
 def test_empty_tables_and_repeated_rows(spark):
     doc = (1, "x " + ITEM, "x", 1)
     assert leaks(spark, [doc, doc, (None, ITEM, "x", 1)][:2], [(10, ITEM)]) == [(1, 10, True)]
