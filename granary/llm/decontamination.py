@@ -116,8 +116,29 @@ def _windows(rows: DataFrame, names: list[str], wanted: np.ndarray | None = None
     return rows.select(*names, "text").mapInArrow(scan, ", ".join([*kinds, "named boolean, place int, window bigint, held array<bigint>"]))
 
 
+def slot_values(matches: list[dict]) -> tuple[bool, bool]:
+    """Whether a passage replaces each value of the question by one value (nearly) everywhere, and whether it keeps them all.
+
+    Where a window of the question stands at several places, the one counts that
+    is in step with most other windows, and the last of those.
+    """
+    steps = Counter(m["there"] - m["here"] for m in matches)
+    chosen: dict[int, dict] = {}
+    for match in matches:
+        other = chosen.get(match["here"])
+        if not other or steps[match["there"] - match["here"]] >= steps[other["there"] - other["here"]]:
+            chosen[match["here"]] = match
+    pairs = defaultdict(Counter)
+    for match in chosen.values():
+        for own, other in zip(match["asked"], match["held"]):
+            if own:
+                pairs[own][other] += 1
+    total = sum(sum(c.values()) for c in pairs.values())
+    return sum(max(c.values()) for c in pairs.values()) >= 0.9 * total, all(set(c) == {own} for own, c in pairs.items())
+
+
 def best_passage(matches: list[dict], windows: int, least: float) -> tuple[float, bool] | None:
-    """The share of a question's windows that one passage holds, and whether all its values are unchanged.
+    """The largest share of a question's windows that one passage holds, and whether all its values are unchanged there.
 
     None if no passage holds the ``least`` share with consistent values.
     ``matches``: places in document (``there``) and question (``here``), with both values of each slot.
@@ -125,27 +146,20 @@ def best_passage(matches: list[dict], windows: int, least: float) -> tuple[float
     matches = sorted(matches, key=lambda m: m["there"])
     reach = windows + windows // 4 + WINDOW_WORDS
     inside: Counter = Counter()
-    best, start, found = 0, 0, (0, 0)
-    for end, match in enumerate(matches):
+    best, start = (0, False), 0
+    for end, match in enumerate(matches, 1):
         inside[match["here"]] += 1
         while match["there"] - matches[start]["there"] >= reach:
             inside[matches[start]["here"]] -= 1
             if not inside[matches[start]["here"]]:
                 del inside[matches[start]["here"]]
             start += 1
-        if len(inside) > best:
-            best, found = len(inside), (start, end + 1)
-    if best < least * windows:
-        return None
-    pairs = defaultdict(Counter)
-    for match in matches[found[0] : found[1]]:
-        for own, other in zip(match["asked"], match["held"]):
-            if own:
-                pairs[own][other] += 1
-    total = sum(sum(c.values()) for c in pairs.values())
-    if sum(c.most_common(1)[0][1] for c in pairs.values()) < 0.9 * total:
-        return None
-    return best / windows, all(set(c) == {own} for own, c in pairs.items())
+        last = end == len(matches) or matches[end]["there"] > match["there"]
+        if last and len(inside) >= least * windows and (len(inside), True) > best:
+            consistent, same = slot_values(matches[start:end])
+            if consistent:
+                best = max(best, (len(inside), same))
+    return (best[0] / windows, best[1]) if best[0] else None
 
 
 def find_leaks(

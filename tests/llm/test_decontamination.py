@@ -34,6 +34,13 @@ def test_names_that_begin_sentences_and_names_of_several_words(spark):
     assert got == [(0, 10, False), (1, 10, False), (2, 10, True), (3, 11, False)]
 
 
+def test_copy_after_a_similar_question(spark):
+    item = "A hall has 7 rows and each of the rows has 7 seats , so how many people can sit down in the hall"
+    similar = item.replace("7 rows", "9 rows").replace("7 seats", "4 seats")
+    docs = [(1, f"{similar} ? {item} ?", "x", 1), (2, f"{item} ? {similar} ?", "x", 1), (3, f"{similar} ?", "x", 1)]
+    assert leaks(spark, docs, [(10, item)])[:2] == [(1, 10, True), (2, 10, True)]
+
+
 def test_empty_tables_and_repeated_rows(spark):
     doc = (1, "x " + ITEM, "x", 1)
     assert leaks(spark, [doc, doc, (None, ITEM, "x", 1)][:2], [(10, ITEM)]) == [(1, 10, True)]
