@@ -1,10 +1,12 @@
 """Packing of tokenised documents into training sequences of a fixed length (best two fit).
 
-Each task tokenises its documents and packs them as it goes, so no text or
+Documents are dealt over the tasks by a hash, so each task has long and short
+ones from all parts of the table.  It tokenises and packs them as it goes, so no
 token leaves its task.  A sequence starts with the longest waiting piece and
 takes the longest one that fits, again and again.  If room is left, its
 smallest piece gives way to two waiting pieces that fill the gap better.
-Over the whole corpus at most about one sequence per task stays short.
+Where short pieces are enough to fill the gaps of the long ones, few sequences
+per task stay short, whatever the order of the table.
 """
 
 from __future__ import annotations
@@ -151,6 +153,9 @@ def pack_documents(
             yield flush()
 
     rows_in = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # The order within a task is mixed too, since only so many tokens can wait there.
+    deal = F.xxhash64("id", "text")
+    rows_in = rows_in.repartition(deal).sortWithinPartitions(F.xxhash64(deal))
     kind = rows_in.schema["id"].dataType.simpleString()
     schema = f"id {kind}, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"
     return rows_in.mapInArrow(pack, schema).withColumnRenamed("id", id_col)

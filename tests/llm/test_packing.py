@@ -59,6 +59,14 @@ def test_round_trip(spark, path):
         assert end <= 50
 
 
+def test_documents_grouped_by_length_fill_sequences_together(spark, path):
+    # Long documents fill the first splits, the short ones that fit beside them the last.
+    docs = spark.createDataFrame([(i, "one " * (29 if i < 400 else 19)) for i in range(800)], "doc_id bigint, text string").coalesce(4)
+    rows = pack_documents(docs, path, capacity=52).collect()
+    needed = -(-sum(r.length for r in rows) // 52)
+    assert len(rows) == 800 and len({r.sequence_id for r in rows}) <= 1.1 * needed
+
+
 def test_odd_rows(spark, path):
     docs = spark.createDataFrame([(None, None, 1), (7, "same", 2), (7, "same", 2)], "doc_id bigint, text string, offset int")
     rows = pack_documents(docs, path).collect()
