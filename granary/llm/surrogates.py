@@ -88,7 +88,15 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
     if kind == "surname":
         return encipher(entity, key, kind)
     names = next(n for n in FIRST_NAMES if entity in n)
-    return names[permute(names.index(entity), len(names), key, names[0])]
+    circle = name_circle(names[0], key)
+    return circle[(circle.index(entity) + 1) % len(circle)]
+
+
+@lru_cache(1000)
+def name_circle(first: str, key: bytes) -> list[str]:
+    """The list that begins with ``first`` in a keyed order; the next name there replaces each, so none stays itself."""
+    names = next(n for n in FIRST_NAMES if n[0] == first)
+    return sorted(names, key=lambda n: blake2b(n.encode(), key=key).digest())
 
 
 def replacer(key: bytes) -> Callable[[str], tuple[str, dict[str, int]]]:

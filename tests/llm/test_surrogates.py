@@ -1,6 +1,6 @@
 import re
 
-from granary.llm.surrogates import encipher, permute, replace_personal_data, replacer, surrogate
+from granary.llm.surrogates import FIRST_NAMES, encipher, permute, replace_personal_data, replacer, surrogate
 
 KEY = b"made-up key"
 
@@ -21,6 +21,13 @@ def test_surrogates_keep_type_and_form():
     assert surrogate("name", "Мария", KEY) in "Анна Мария Елена Ольга Наталья Екатерина Татьяна Ирина Светлана Юлия Дарья".split()
 
 
+def test_no_first_name_stays_itself():
+    for key in (b"made-up key", b"another one", b"a third"):
+        for names in FIRST_NAMES:
+            new = [surrogate("name", n, key) for n in names]
+            assert sorted(new) == sorted(names) and not any(a == b for a, b in zip(names, new))
+
+
 def test_later_mentions_of_a_surname_keep_their_person():
     # Made-up people.
     replace = replacer(KEY)
