@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from granary.llm.decontamination import ORDINARY
 from granary.llm.text_arrays import text_list
 
 # Common first names by script and gender.
@@ -26,18 +27,53 @@ FIRST_NAMES = (
     "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Lisa Nancy Sandra Ashley Emily Donna Michelle Laura Anna Marie Sofia".split(),
     "Александр Дмитрий Максим Сергей Андрей Алексей Иван Михаил Николай Владимир Павел".split(),
     "Анна Мария Елена Ольга Наталья Екатерина Татьяна Ирина Светлана Юлия Дарья".split(),
+    (
+        "Aaron Abdul Abdullah Adam Adrian Ahmed Alan Albert Alejandro Alex Alexander Alfred Ali Amir Andreas Andrei Antoine Antonio Arjun Arthur Benjamin Bernard "
+        "Brandon Brian Bruce Bryan Carl Christian Christopher Claude Craig Dennis Diego Dieter Dmitri Donald Douglas Dylan Edward Emmanuel Enrique Eric Ethan "
+        "Eugene Felix Fernando Francesco Francisco François Frederick Friedrich Gabriel Gary George Gerald Giovanni Giuseppe Gregory Günter Harold Harry Hassan "
+        "Heinrich Henri Henry Hiroshi Howard Hussein Ibrahim Igor Isaac Ivan Jack Jacob Jacques Jason Javier Jeffrey Jeremy Jerry Jesus Joe Johannes Jonathan Jorge "
+        "José Joshua Juan Julian Justin Jürgen Kenji Kenneth Kevin Khalid Klaus Kyle Larry Lars Lawrence Leon Liam Logan Louis Luca Lucas Luis Lukas Manuel Marco "
+        "Marcus Mario Martin Matteo Maximilian Miguel Mohamed Mohammad Mohammed Muhammad Mustafa Nathan Nicholas Nicolas Noah Oliver Omar Oscar Otto Pablo Patrick "
+        "Pedro Philip Philippe Rafael Rahul Rajesh Ralph Ramon Raymond Ricardo Roberto Roger Ronald Roy Russell Ryan Samuel Sanjay Scott Sean Sebastian Sergei "
+        "Simon Stefan Stephen Steve Takashi Terry Theodore Timothy Tom Tyler Victor Vijay Vincent Vladimir Walter Wayne Wei Werner Wolfgang Yusuf Zachary"
+    ).split(),
+    (
+        "Abigail Adriana Agnes Aisha Alexandra Alice Alicia Amanda Amelia Amina Amy Ana Andrea Angela Anita Anne Annette Antonia Ava Beatrice Bettina Beverly Brenda "
+        "Brigitte Camille Carla Carmen Carol Caroline Carolyn Catherine Charlotte Cheryl Chloe Christina Christine Claire Clara Claudia Cynthia Danielle Deborah "
+        "Debra Denise Diana Diane Doris Dorothy Elena Eleanor Elisabeth Ella Ellen Emma Erika Esther Evelyn Fatima Fiona Frances Françoise Gabriela Gloria Greta "
+        "Hannah Heather Heidi Helen Helena Ines Ingrid Irene Isabel Isabella Jacqueline Jane Janet Janice Jasmine Jean Joan Joyce Judith Judy Julia Julie Katharina "
+        "Katherine Kathleen Kathryn Kelly Kimberly Laila Lauren Layla Leila Lena Leonie Louise Lucia Lucy Madison Manon Margaret Maria Mariam Martha Martina Megan "
+        "Melissa Mia Monica Monika Nadia Natalia Natalie Nicole Nina Nora Olga Olivia Pamela Paula Petra Priya Rachel Rebecca Renate Rosa Samantha Sara Sharon Shirley "
+        "Silvia Simone Sophia Sophie Stephanie Svetlana Sylvie Teresa Theresa Ursula Valentina Vanessa Victoria Wanda Wendy Yasmin Yuki Yvonne Zainab Zoe"
+    ).split(),
+    "Артём Антон Борис Вадим Валерий Василий Виктор Виталий Георгий Григорий Денис Евгений Егор Игорь Илья Кирилл Константин Никита Олег Пётр Роман Юрий".split(),
+    "Алина Алла Анастасия Валентина Вера Вероника Виктория Галина Евгения Ксения Лариса Людмила Марина Надежда Нина Оксана Полина София Тамара".split(),
 )
 # Characters that replace each other.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ")
-FIRST = "|".join(name for names in FIRST_NAMES for name in names)
+KNOWN = dict.fromkeys(name for names in FIRST_NAMES for name in names)
+# By first letter, which keeps the search fast.
+FIRST = "|".join(f"{letter}(?:{'|'.join(n[1:] for n in KNOWN if n[0] == letter)})" for letter in sorted({n[0] for n in KNOWN}))
 ENTITIES = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
-    r"|(?P<card>(?<![\w.+-])\d{4}(?:[ -]?\d{4}){3}(?!\w))"
-    r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ -]?)?(?:\(\d{3}\)|\d{3})[ -]\d{3}[ -]\d{4}(?!\w)|(?<![\w.])\+\d{8,15}(?!\w))"
+    r"|(?P<card>(?<![\w.+-])\d{4}(?:[ -]?\d{4}){3}(?:[ -]\d{3})?(?!\w))"
+    r"|(?P<digits>(?<![\w.+-])(?:\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w))"
+    r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\w)|(?<![\w.])\+\d(?:[ ().-]{0,2}\d){7,14}(?!\w))"
     rf"|(?P<name>\b(?:{FIRST})\b(?: [^\W\d_]+)?)"
 )
 WORD = re.compile(r"[^\W\d_]+")
+CAPITALISED = r"(?:[A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d_]+(?:[ -][A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d_]+){0,2})"
+# Names that their surroundings tell: after a title, an introduction or a closing formula.
+TITLED = re.compile(rf"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señora?)\b\.? ({CAPITALISED})")
+INTRODUCED = re.compile(rf"\b(?:[Mm]y name is|[Mm]ein Name ist|[Jj]e m'appelle|[Mm]e llamo|[Мм]еня зовут) ({CAPITALISED})")
+SIGNED = re.compile(rf"\b(?:[Rr]egards|[Ss]incerely|[Yy]ours truly|Grüßen|[Cc]ordialement|[Ss]aludos|[Сс] уважением),?\s*\n\s*({CAPITALISED})")
+
+
+def has_check_digit(number: str) -> bool:
+    """Whether the last digit of a card number fits the others (Luhn)."""
+    digits = [int(c) for c in reversed(number) if c.isdigit()]
+    return sum(digits[::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10 == 0
 
 
 def permute(number: int, size: int, key: bytes, form: str) -> int:
@@ -105,18 +141,27 @@ def replacer(key: bytes) -> Callable[[str], tuple[str, dict[str, int]]]:
 
     def replace(text: str) -> tuple[str, dict[str, int]]:
         counts: dict[str, int] = {}
-        found = list(ENTITIES.finditer(text))
+        found = [m for m in ENTITIES.finditer(text) if m.lastgroup != "digits" or has_check_digit(m[0])]
         surnames = {m[0].partition(" ")[2] for m in found if m.lastgroup == "name"}
         surnames = {s for s in surnames if s[:1].isupper()}
         if surnames:  # "Mark The" has no surname if "the" is a word of the text
             surnames -= {w.capitalize() for w in WORD.findall(text) if w.islower()}
+        for told in (TITLED, INTRODUCED, SIGNED):
+            for match in told.finditer(text):
+                words = WORD.findall(match[1])
+                if words[0].lower() in ORDINARY:  # "Kind regards, The Team"
+                    continue
+                names = [w for w in words if told is TITLED or not re.search(rf"\b{w.lower()}\b", text)]
+                if names and names[0] not in KNOWN:
+                    counts["name"] = counts.get("name", 0) + 1
+                surnames.update(w for w in names if w not in KNOWN)
 
         def later(match: re.Match) -> str:
             return known("surname", match[0]) if match[0] in surnames else match[0]
 
         parts, at = [], 0
         for match in found:
-            kind, entity = match.lastgroup, match[0]
+            kind, entity = "card" if match.lastgroup == "digits" else match.lastgroup, match[0]
             counts[kind] = counts.get(kind, 0) + 1
             between = text[at : match.start()]
             parts.append(WORD.sub(later, between) if surnames else between)
@@ -132,8 +177,9 @@ def replacer(key: bytes) -> Callable[[str], tuple[str, dict[str, int]]]:
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's text with surrogates for email and IP addresses, card and phone numbers, and names.
 
-    Names are known first names, with the surname that follows; the surname is
-    replaced wherever else it stands in the text, too.  Returns the id,
+    Names are known first names, with the surname that follows, and names after a
+    title, an introduction or a closing formula; surnames are replaced wherever
+    else they stand in the text, too.  Returns the id,
     ``text`` and ``entities`` (number by kind).  A null text stays null and has
     no entities; repeated rows and null ids stay; other columns are not read.
     Keep the key secret: whoever has it can undo the replacement.

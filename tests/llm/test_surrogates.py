@@ -38,6 +38,24 @@ def test_later_mentions_of_a_surname_keep_their_person():
     assert got.endswith(f"home. Smithson saw {first}.") and counts == {"name": 3}
 
 
+def test_names_told_by_their_surroundings():
+    # Made-up people.
+    replace = replacer(KEY)
+    for text in ("Emma Stone and Mohammed Khan came.", "We met Dr. Okonkwo. Okonkwo smiled.", "Hello, my name is Xiulan Zhao.", "See you.\nKind regards,\nThandi Mbeki"):
+        got, counts = replace(text)
+        assert counts["name"] >= 1 and not re.search("Emma|Stone|Mohammed|Khan|Okonkwo|Xiulan|Zhao|Thandi|Mbeki", got), got
+    assert replace("Kind regards,\nThe Team. The team is here.") == ("Kind regards,\nThe Team. The team is here.", {})
+
+
+def test_grouped_phone_numbers_and_cards_of_other_lengths():
+    # Made-up numbers; the cards are public test numbers.
+    replace = replacer(KEY)
+    for kind, number in (("phone", "+33 6 12 34 56 78"), ("phone", "555.123.4567"), ("phone", "+44 (20) 7946 0958"), ("card", "378282246310005"), ("card", "3782 822463 10005"), ("card", "4222222222222")):
+        got, counts = replace(f"It is {number}, yes.")
+        assert counts == {kind: 1} and number not in got and re.sub(r"\d", "0", got) == re.sub(r"\d", "0", f"It is {number}, yes.")
+    assert replace("Item 378282246310006.") == ("Item 378282246310006.", {})
+
+
 def test_documents(spark):
     # Made-up personal data.
     text = "Mail une.92@mail6.example.com or +1 (980) 555-6268, from 64.147.79.24 with 4751916961102597. Mary Smith said so; version 1.2.3, id 123456789012345678901."
