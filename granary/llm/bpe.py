@@ -16,8 +16,8 @@ import numpy as np
 
 from granary.llm.text_arrays import BREAK, LETTER, OTHER, SPACE, Chars, cut_long, gather, slices
 
-# Pre-tokens that a Python worker remembers before it starts afresh.
-REMEMBERED = 1_500_000
+# Bytes of pre-tokens and ids that a Python worker remembers before it starts afresh (an entry itself counts 100).
+REMEMBERED = 60_000_000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -70,7 +70,7 @@ class ByteBpe:
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.pool = np.empty(0, np.int32)
-        self.used = 0
+        self.used = self.known_size = 0
         self.at = np.empty(0, np.int64)
         self.size = np.empty(0, np.int64)
 
@@ -114,7 +114,7 @@ class ByteBpe:
 
     def _look_up(self, words: list[bytes]) -> np.ndarray:
         """The place of each pre-token in the memory; new ones are encoded together."""
-        if len(self.known) + len(words) > REMEMBERED and self.known:
+        if self.known_size > REMEMBERED:
             self._forget()
         new = [w for w in words if w not in self.known]
         if new:
@@ -125,6 +125,7 @@ class ByteBpe:
             self.at = np.concatenate([self.at, self.used + np.cumsum(sizes) - sizes])
             self.size = np.concatenate([self.size, sizes])
             self.used += len(ids)
+            self.known_size += sum(map(len, new)) + 4 * len(ids) + 100 * len(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 

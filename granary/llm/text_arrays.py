@@ -10,7 +10,10 @@ import numpy as np
 import pyarrow as pa
 
 # Characters that are turned into arrays at once; bounds the memory of a task.
-CHARS_AT_ONCE = 3_000_000
+CHARS_AT_ONCE = 1_000_000
+
+# White space after a word, or the end of a run of ASCII letters or digits before another sign.
+WORD_END = re.compile(r"(?<=\S)\s|(?<=[A-Za-z])(?=[!-@\[-`{-~])|(?<=[0-9])(?=[!-/:-~])")
 
 SPACE, LETTER, NUMBER, OTHER, BREAK = 0, 1, 2, 3, 4
 
@@ -40,13 +43,10 @@ def slices(texts: list[str]) -> Iterator[tuple[int, int]]:
 
 
 def cut_long(text: str) -> list[str]:
-    """A very long text in parts that start with the white space after a word, where no word is cut.
-
-    A text without white space stays whole.
-    """
+    """A very long text in parts that end with a word, a number or such, none of which is cut."""
     parts, start = [], 0
     while len(text) - start > CHARS_AT_ONCE:
-        found = re.compile(r"(?<=\S)\s").search(text, start + CHARS_AT_ONCE)
+        found = WORD_END.search(text, start + CHARS_AT_ONCE)
         if not found:
             break
         parts.append(text[start : found.start()])

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cache
-from itertools import combinations
+from itertools import batched, combinations
 from zlib import crc32
 
 import numpy as np
@@ -29,13 +29,15 @@ from granary.session import stage_table
 
 # Labelled documents that the machine learns from, at most; drawn by a hash of their ids.
 TRAINING_ROWS = 20_000
-LANDMARKS, CLEAN_FRAGMENTS, HARD_ROUNDS = 512, 1500, 5
+# Fragments of each kind that it learns from, at most; toxic ones by how much they tell, clean ones by how toxic they look.
+TOXIC_FRAGMENTS, CLEAN_FRAGMENTS, HARD_ROUNDS, LANDMARKS = 1500, 1500, 5, 512
 DECAY, SPAN, SYMBOLS = 0.6, 6, 40
 START, END = "\x01", "\x02"  # marks around a fragment, so that its ends count
 # Longer fragments are scored in overlapping windows.
 WINDOW = 24
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*#&%-_/…«»„“”"
-REMEMBERED = 1_500_000
+# Windows that are scored at once, and characters of scored words that a Python worker remembers (about ten bytes each).
+WINDOWS_AT_ONCE, REMEMBERED = 4096, 5_000_000
 GAPS = [(j, k, DECAY ** (k + 1)) for j, k in combinations(range(1, SPAN), 2)]
 
 
@@ -55,16 +57,19 @@ def fragment(word: str) -> str:
     return f"{START}{word.lower().strip(PUNCTUATION)}{END}"
 
 
-def code_matrix(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols of each window of each word, padded with 0, and the word of each window."""
-    windows, owner = [], []
+def windows(words: list[str]) -> Iterator[tuple[int, str]]:
+    """Overlapping windows over each word, with the word's number."""
     for i, word in enumerate(map(fragment, words)):
         for at in range(0, max(1, len(word) - WINDOW // 2), WINDOW // 2):
-            windows.append(word[at : at + WINDOW])
-            owner.append(i)
-    width = max(map(len, windows), default=0) + SPAN
-    points = np.frombuffer("".join(w.ljust(width, "\0") for w in windows).encode("utf-32-le", "replace"), np.uint32)
-    return symbol_codes()[points].reshape(len(windows), width).astype(np.int32), np.array(owner, np.int64)
+            yield i, word[at : at + WINDOW]
+
+
+def code_matrix(strings: Iterable[str]) -> np.ndarray:
+    """Symbols of each string, padded with 0."""
+    strings = list(strings)
+    width = max(map(len, strings), default=0) + SPAN
+    points = np.frombuffer("".join(s.ljust(width, "\0") for s in strings).encode("utf-32-le", "replace"), np.uint32)
+    return symbol_codes()[points].reshape(len(strings), width).astype(np.int32)
 
 
 def subsequences(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
@@ -94,29 +99,36 @@ class ToxicityModel:
     slope: float = 0.0
     offset: float = 0.0
     known: dict[str, float] = field(default_factory=dict, repr=False)
+    known_size: int = 0
 
     def fragment_margins(self, words: list[str]) -> np.ndarray:
         """How toxic each fragment is: 0 for none, about 1 for a learned insult."""
         out = np.zeros(len(words))
-        if not len(words) or not self.weights.any():
-            return out
-        codes, owner = code_matrix(words)
+        if self.weights.any():
+            for part in batched(windows(words), WINDOWS_AT_ONCE):
+                owner, strings = zip(*part)
+                np.maximum.at(out, np.array(owner), self._margins(code_matrix(strings)))
+        return out
+
+    def _margins(self, codes: np.ndarray) -> np.ndarray:
         total = np.zeros(len(codes))
         for found, weight in subsequences(codes):
             total += weight * self.weights[found].sum(1)
         some = np.flatnonzero(total > 0)
-        for at in range(0, len(some), 20_000):
-            part = some[at : at + 20_000]
-            # The norm needs equal subsequences of a string added up first.
-            found, weight = zip(*((f + part_row, np.full(f.shape, w)) for part_row in [np.arange(len(part))[:, None] * SYMBOLS**3] for f, w in subsequences(codes[part])))
-            found, weight = np.concatenate([f.ravel() for f in found]), np.concatenate([w.ravel() for w in weight])
-            real = found % SYMBOLS**3 > 0
-            order = np.argsort(found[real], kind="stable")
-            found, weight = found[real][order], weight[real][order]
-            start = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
-            sums = np.add.reduceat(weight, start)
-            norm = np.sqrt(np.bincount(found[start] // SYMBOLS**3, weights=sums**2, minlength=len(part)))
-            np.maximum.at(out, owner[part], total[part] / np.maximum(norm, 1e-9))
+        if not len(some):
+            return np.zeros(len(codes))
+        # The norm needs equal subsequences of a string added up first.
+        rows = np.arange(len(some))[:, None] * SYMBOLS**3
+        found, weight = zip(*((found + rows, np.full(found.shape, weight)) for found, weight in subsequences(codes[some])))
+        found, weight = np.concatenate(found, None), np.concatenate(weight, None)
+        real = found % SYMBOLS**3 > 0
+        order = np.argsort(found[real], kind="stable")
+        found, weight = found[real][order], weight[real][order]
+        start = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        sums = np.add.reduceat(weight, start)
+        norm = np.sqrt(np.bincount(found[start] // SYMBOLS**3, weights=sums**2, minlength=len(some)))
+        out = np.zeros(len(codes))
+        out[some] = total[some] / np.maximum(norm, 1e-9)
         return out
 
     def strongest(self, texts: list[str]) -> np.ndarray:
@@ -138,11 +150,10 @@ class ToxicityModel:
         starts = np.flatnonzero(np.append(True, kind[1:] != kind[:-1]))
         coded = chars.tokens(starts).dictionary_encode()
         words = [w.decode() for w in coded.dictionary.to_pylist()]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, self.fragment_margins(new).tolist()))
-        margin = np.array([self.known[w] for w in words])[coded.indices.to_numpy()]
+        found = dict(zip(new, self.fragment_margins(new).tolist()))
+        margin = np.array([found[w] if w in found else self.known[w] for w in words])[coded.indices.to_numpy()]
+        self._remember(found)
         margin[kind[starts] != 1] = 0
         text = np.searchsorted(chars.breaks, starts)
         out = np.zeros(len(texts))
@@ -160,6 +171,15 @@ class ToxicityModel:
                     out[t] = max(out[t], *self.fragment_margins([joined]))
         return out
 
+    def _remember(self, margins: dict[str, float]) -> None:
+        size = sum(len(w) + 10 for w in margins)
+        if self.known_size + size > REMEMBERED:
+            self.known.clear()
+            self.known_size = 0
+        if size <= REMEMBERED:
+            self.known.update(margins)
+            self.known_size += size
+
     def scores(self, texts: list[str]) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.slope * self.strongest(texts) + self.offset)))
 
@@ -171,13 +191,13 @@ def train_machine(toxic: list[str], clean: list[str], cost: float = 10.0) -> np.
     rng = np.random.default_rng(0)
     # Clean fragments come with those most like the toxic ones first.
     marks = [*toxic[: LANDMARKS // 2], *clean[: LANDMARKS // 4], *rng.permutation(clean[LANDMARKS // 4 :])[: LANDMARKS // 4].tolist()]
-    base = features(code_matrix(marks)[0])
+    base = features(code_matrix(map(fragment, marks)))
     used = np.flatnonzero(base.any(0))
     base = base[:, used]
     values, axes = np.linalg.eigh(base @ base.T)
     axes = axes / np.sqrt(np.maximum(values, 1e-3))  # maps kernel values to Nyström coordinates
     strings = [*toxic, *clean]
-    near = np.concatenate([features(code_matrix(strings[i : i + 200])[0])[:, used] @ base.T for i in range(0, len(strings), 200)]) @ axes
+    near = np.concatenate([features(code_matrix(map(fragment, strings[i : i + 200])))[:, used] @ base.T for i in range(0, len(strings), 200)]) @ axes
     side = np.repeat([1.0, 0.0], [len(toxic), len(clean)])  # no offset: a fragment like none of the landmarks has margin 0
     weight = cost * np.repeat([0.5 / len(toxic), 0.5 / len(clean)], [len(toxic), len(clean)]) * len(side)
     coordinates = np.zeros(near.shape[1])
@@ -233,18 +253,24 @@ def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays(columns, ["label", "company", "word"])
 
 
-def independent_words(places: dict[str, set[int]], total: int) -> list[str]:
+def independent_words(words: np.ndarray, places: np.ndarray, total: int) -> list[str]:
     """Words of toxic documents, most frequent first, without those that only keep company with another one.
 
-    A word that stands almost only where a more frequent one does, more often
-    than chance allows, comes from copies of the same few documents.
+    ``words`` and ``places`` name a word and a document it stands in, each pair
+    once.  A word that stands almost only where a more frequent one does, more
+    often than chance allows, comes from copies of the same few documents.
     """
-    kept: list[str] = []
-    for word in sorted(places, key=lambda w: (-len(places[w]), w)):
-        own = places[word]
-        if not any(len(own & places[k]) >= 0.85 * len(own) and (len(places[k]) / total) ** len(own) < 1e-3 for k in kept):
-            kept.append(word)
-    return kept
+    names, word = np.unique(words.astype(str), return_inverse=True)
+    place = np.unique(places, return_inverse=True)[1]
+    stands = np.zeros((len(names), place.max(initial=-1) + 1), bool)
+    stands[word, place] = True
+    often = stands.sum(1)
+    kept: list[int] = []
+    for i in np.lexsort([names, -often]).tolist():
+        shared = stands[kept][:, stands[i]].sum(1)
+        if not ((shared >= 0.85 * often[i]) & ((often[kept] / total) ** often[i] < 1e-3)).any():
+            kept.append(i)
+    return names[kept].tolist()
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
@@ -274,9 +300,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     # Log-likelihood gain of the word's own rate of toxic documents over the common one, against chance among so many words.
     gain = F.col("toxic") * F.log(own / rate) + F.when(own < 1, (F.col("n") - F.col("toxic")) * F.log((1 - own) / (1 - rate))).otherwise(0)
     told = (own > max(0.5, share_at_odds(rate, 3))) & (gain > float(np.log(max(2, often.count()))))
-    found = often.where(told).orderBy(F.desc(gain), "word").limit(CLEAN_FRAGMENTS).select("word")
-    seen = places.where("label = 1").join(F.broadcast(found), "word").groupBy("word").agg(F.collect_set("company").alias("places"))
-    toxic = independent_words({r.word: set(r.places) for r in seen.collect()}, totals.toxic)[: LANDMARKS // 2]
+    found = often.where(told).orderBy(F.desc(gain), "word").limit(TOXIC_FRAGMENTS).select("word")
+    seen = places.where("label = 1").join(F.broadcast(found), "word").select("word", "company").toPandas()
+    toxic = independent_words(seen["word"].to_numpy(), seen["company"].to_numpy(), totals.toxic)
     clean_words = counts.where(own <= share_at_odds(rate, 1.5))
     order, clean, model = F.xxhash64("word"), {}, ToxicityModel(np.zeros(SYMBOLS**3, np.float32))
     for _ in range(HARD_ROUNDS):

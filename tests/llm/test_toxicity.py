@@ -1,9 +1,28 @@
+import math
 import random
+import tracemalloc
+from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from granary.llm.toxicity import independent_words, learn_toxicity, toxicity_score
+from granary.llm.toxicity import (
+    DECAY,
+    END,
+    REMEMBERED,
+    SPAN,
+    START,
+    SYMBOLS,
+    ToxicityModel,
+    code_matrix,
+    features,
+    fragment,
+    independent_words,
+    learn_toxicity,
+    toxicity_score,
+)
 
 
 @pytest.fixture(scope="module")
@@ -48,5 +67,34 @@ def test_labels_of_one_kind_or_none(corpus):
 
 
 def test_words_that_only_keep_company_are_left_out():
-    places = {"insult": set(range(60)), "other": set(range(30, 70)), "copied": set(range(20)), "rare": {1, 2}}
-    assert independent_words(places, 200) == ["insult", "other", "rare"]
+    places = {"insult": range(60), "other": range(30, 70), "copied": range(20), "rare": (1, 2)}
+    words, where = zip(*((w, p) for w in places for p in places[w]))
+    assert independent_words(np.array(words), np.array(where), 200) == ["insult", "other", "rare"]
+    assert independent_words(np.array([]), np.array([]), 200) == []
+
+
+def test_kernel_equals_a_plain_count_of_subsequences():
+    def plain(text: str) -> Counter:
+        marked, found = START + text + END, Counter()
+        for places in combinations(range(len(marked)), 3):
+            if places[-1] - places[0] < SPAN:
+                found["".join(marked[p] for p in places)] += DECAY ** (places[-1] - places[0] + 1)
+        return found
+
+    def similarity(a: Counter, b: Counter) -> float:
+        return sum(a[x] * b[x] for x in a) / math.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
+
+    words = ["banana", "bandana", "abacus", "cab", "nana"]
+    vectors = features(code_matrix(map(fragment, words)))
+    expected = [[similarity(plain(a), plain(b)) for b in words] for a in words]
+    assert np.allclose(vectors @ vectors.T, expected, atol=1e-5)
+
+
+def test_long_texts_take_little_memory():
+    model = ToxicityModel(np.ones(SYMBOLS**3, np.float32), 1.0)
+    tracemalloc.start()
+    scores = model.scores(["abcde" * 600_000, " ".join(map(str, range(200_000)))])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (scores > 0.5).all()
+    assert peak < 150e6 and model.known_size <= REMEMBERED
