@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm.decontamination import find_leaks
+from granary.llm.filter_audit import failed_filters, filter_interactions
+from granary.llm.language import learn_languages, predict_languages
 from granary.llm.packing import pack_documents
 from granary.llm.partitions import search_neighbours
 from granary.llm.secrets import scan_history
@@ -124,3 +126,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with surrogates in place of personal data; the key comes from PII_KEY, or is a public example."""
     return replace_personal_data(table(spark, folder, "documents"), os.environ.get("PII_KEY", "example key"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from the three quarters that are not held out."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = predict_languages(docs, learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, in every order, and how much of it is good or toxic."""
+    labels = table(spark, folder, "labels").groupBy(F.col("doc_id").alias("id")).agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    judged = failed_filters(table(spark, folder, "documents")).join(labels, "id", "left")
+    return filter_interactions(judged, "ABCDE", good=F.col("quality") == 1, toxic=F.col("toxic") == 1)
