@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.llm.collocations import mine_collocations
 from granary.llm.decontamination import find_leaks
 from granary.llm.filter_audit import failed_filters, filter_interactions
 from granary.llm.language import learn_languages, predict_languages
@@ -141,3 +142,8 @@ def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").groupBy(F.col("doc_id").alias("id")).agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
     judged = failed_filters(table(spark, folder, "documents")).join(labels, "id", "left")
     return filter_interactions(judged, "ABCDE", good=F.col("quality") == 1, toxic=F.col("toxic") == 1)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return mine_collocations(table(spark, folder, "documents"))

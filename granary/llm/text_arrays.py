@@ -42,11 +42,11 @@ def slices(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def cut_long(text: str) -> list[str]:
-    """A very long text in parts that end with a word, a number or such, none of which is cut."""
+def cut_long(text: str, where: re.Pattern = WORD_END) -> list[str]:
+    """A very long text in parts that end where a pattern starts: by default with a word or a number, none of which is cut."""
     parts, start = [], 0
     while len(text) - start > CHARS_AT_ONCE:
-        found = WORD_END.search(text, start + CHARS_AT_ONCE)
+        found = where.search(text, start + CHARS_AT_ONCE)
         if not found:
             break
         parts.append(text[start : found.start()])
