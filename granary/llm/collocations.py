@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.llm.text_arrays import cut_long, slices
-from granary.session import drop_table, scratch_path
+from granary.session import drop_table, scratch_path, stage_table
 
 SHARDS = 3
 # Places of the table of one phrase length; each phrase has three of them.
@@ -37,7 +38,7 @@ KINDS = np.full(256, WORD, np.uint8)
 KINDS[[9, 32]] = BLANK
 KINDS[[*range(10, 14), *b".,;:!?"]] = BREAK
 PIECE_END = re.compile("[.,;:!?\n-\r]")
-COUNTS = "lang string, size int, phrase string, n bigint"
+COUNTS = "lang string, size int, phrase string, last int, n bigint"
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -67,11 +68,13 @@ class Reached:
     def of(self, hashes: np.ndarray) -> np.ndarray:
         return np.maximum.reduce([self.scans[p] for p in _places(hashes, len(self.scans))])
 
-    def add(self, places: np.ndarray, scan: int) -> bool:
-        """Note the places of phrases that have reached the threshold; whether any is new."""
-        new = places[self.scans[places] == NEVER]
+    def add(self, blocks: np.ndarray, bits: np.ndarray, scan: int) -> bool:
+        """Note the places of phrases that have reached the threshold, given in blocks of 32; whether any is new."""
+        table = np.zeros(len(self.scans) // 32, "<u4")
+        table[blocks] = bits
+        new = np.unpackbits(table.view(np.uint8), bitorder="little").view(bool) & (self.scans == NEVER)
         self.scans[new] = scan
-        return len(new) > 0
+        return bool(new.any())
 
 
 class Words:
@@ -113,8 +116,8 @@ class Words:
         return joined.cast(pa.large_string()).cast(pa.string())
 
 
-def active_phrases(words: Words, reached: list[Reached], scan: int, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each number of words, where the phrases stand that this scan counts."""
+def active_phrases(words: Words, reached: list[Reached], scan: int, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each number of words, where the phrases stand that this scan counts, and the last scan for the phrase at each place."""
     hashes = words.hashes
     since = np.full(len(hashes), -1)  # the scan after which the phrase became active; single words are so from the start
     for size in range(1, len(reached) + 2):
@@ -123,7 +126,7 @@ def active_phrases(words: Words, reached: list[Reached], scan: int, shards: int)
             parts = reached[size - 2].of(hashes)
             since = np.where(words.piece[:-last] == words.piece[last:], np.maximum(parts[:-1], parts[1:]), NEVER).astype(np.int64)
             hashes = _longer(hashes[:-1], words.word_hashes[last:])
-        yield size, np.flatnonzero((since < scan) & (scan <= since + shards))
+        yield size, np.flatnonzero((since < scan) & (scan <= since + shards)), since + shards
         if len(hashes) < 2:
             return
 
@@ -135,10 +138,11 @@ def _scan(reached: list[Reached], scan: int, shards: int):
             langs, texts = map(list, zip(*parts)) if parts else ([], [])
             for a, b in slices(texts):
                 words = Words(texts[a:b], langs[a:b])
-                for size, starts in active_phrases(words, reached, scan, shards):
+                for size, starts, last in active_phrases(words, reached, scan, shards):
                     starts, n = words.tally(starts, size)
-                    columns = [pa.array(words.lang[starts], pa.string()), pa.array(np.full(len(n), size, np.int32)), words.phrases(starts, size), pa.array(n)]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "n"])
+                    sizes, last = np.full(len(n), size, np.int32), last[starts].astype(np.int32)
+                    columns = [pa.array(words.lang[starts], pa.string()), pa.array(sizes), words.phrases(starts, size), pa.array(last), pa.array(n)]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "last", "n"])
 
     return count
 
@@ -164,24 +168,20 @@ def _note_reached(frequent: DataFrame, reached: list[Reached], scan: int) -> boo
     """Enter phrases that have reached the threshold; whether any is new.  The driver gets no more than the table's bits."""
     blocks = frequent.select("lang", "size", "phrase").mapInArrow(_filled_places(len(reached[0].scans)), "size int, block bigint, bits bigint")
     found = blocks.groupBy("size", "block").agg(F.bit_or("bits").alias("bits")).toPandas()
-    new = False
-    for size, own in found.groupby("size"):
-        bits = (own["bits"].to_numpy()[:, None] >> np.arange(32)) & 1
-        row, bit = np.nonzero(bits)
-        new |= reached[size - 1].add(own["block"].to_numpy()[row] * 32 + bit, scan)
-    return new
+    return any([reached[size - 1].add(own["block"].to_numpy(), own["bits"].to_numpy(), scan) for size, own in found.groupby("size")])
 
 
 def count_phrases(
     docs: DataFrame, threshold: int, longest: int, shards: int = SHARDS, places: int = PLACES, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
-) -> DataFrame:
-    """Count all single words, and all phrases of up to ``longest`` words that occur ``threshold`` times or more, per language.
+) -> tuple[DataFrame, DataFrame]:
+    """Count the phrases of up to ``longest`` words that occur ``threshold`` times or more, per language.
 
     Words are lower-cased (A to Z) and end at blanks and tabs; a phrase spans
-    no punctuation or line end.  Returns ``lang``, ``size`` (number of words),
-    ``phrase`` and ``n``; rarer phrases may be among them.  A null text is
-    empty, a null language ``und``.  ``places`` should be some twenty times the
-    number of frequent phrases of a length; with less, more rare ones are counted.
+    no punctuation or line end.  Returns the phrases (``lang``, ``size``: number
+    of words, ``phrase``, ``n``) and the number of words of each language
+    (``lang``, ``n``).  A null text is empty, a null language ``und``.
+    ``places`` should be some twenty times the number of frequent phrases of a
+    length; with less, more rare phrases are counted in vain.
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -193,25 +193,28 @@ def count_phrases(
         rows.where(F.col("shard") == shard).drop("shard").write.parquet(corpus[-1])
 
     reached = [Reached(np.full(places, NEVER, np.uint8)) for _ in range(1, longest)]
-    words, total, written = None, None, []
+    done, open_counts, totals, snapshot = [], None, None, None
     scan, last_new = 0, -1
     while scan <= last_new + shards:
         found = spark.read.parquet(corpus[scan % shards]).mapInArrow(_scan(reached, scan, shards), COUNTS)
-        found = found if total is None else found.unionByName(total)
-        written.append(scratch_path(spark, "phrase-counts"))
-        found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).write.parquet(written[-1])
-        total = spark.read.parquet(written[-1])
-        if len(written) > 1:
-            drop_table(spark, written.pop(0))
-        if longest > 1 and _note_reached(total.where((F.col("n") >= threshold) & (F.col("size") < longest)), reached, scan):
+        found = found if open_counts is None else found.unionByName(open_counts)
+        earlier, snapshot = snapshot, scratch_path(spark, "phrase-counts")
+        found.groupBy("lang", "size", "phrase", "last").agg(F.sum("n").alias("n")).write.parquet(snapshot)
+        if earlier:
+            drop_table(spark, earlier)
+        counts = spark.read.parquet(snapshot)
+        frequent = counts.where(F.col("n") >= threshold)
+        # Phrases that have seen each shard once are done; rare ones are not needed any more.
+        done.append(stage_table(frequent.where(F.col("last") == scan).drop("last"), "phrases"))
+        open_counts = counts.where(F.col("last") > scan)
+        if scan == shards - 1:
+            totals = stage_table(counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n")), "words")
+        if longest > 1 and _note_reached(frequent.where(F.col("size") < longest), reached, scan):
             last_new = scan
         scan += 1
-        if scan == shards:  # single words are done, and their table stays
-            written.clear()
-            words, total = total.where("size = 1"), total.where("size > 1")
-    for shard in corpus:
-        drop_table(spark, shard)
-    return words.unionByName(total)
+    for path in (*corpus, snapshot):
+        drop_table(spark, path)
+    return reduce(DataFrame.unionByName, done), totals
 
 
 def mine_collocations(
@@ -228,9 +231,7 @@ def mine_collocations(
     ``phrase``, ``a``, ``l``, ``r``, ``n`` (all words of the language) and
     ``score``.  Exact for phrases that occur up to 10**16 times.
     """
-    counts = count_phrases(docs, threshold, longest, shards, places, id_col, text_col, lang_col)
-    total = counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = counts.where(F.col("n") >= threshold)
+    frequent, totals = count_phrases(docs, threshold, longest, shards, places, id_col, text_col, lang_col)
     phrases = frequent.where("size > 1").select("lang", "size", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
 
     inside = "flatten(transform(sequence(2, size - 1), s -> transform(sequence(1, size - s + 1), i -> array_join(slice(words, i, s), ' '))))"
@@ -246,4 +247,4 @@ def mine_collocations(
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return best.join(total, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return best.join(totals, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

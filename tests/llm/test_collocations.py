@@ -65,8 +65,8 @@ def test_longer_phrases_and_late_starters(spark):
     # Each word becomes frequent in the last shards only.
     rows = [(i, "one two three four five" if i > 40 else "six", "en", "x") for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, phrase string")
-    got = {tuple(r.phrase.split(" ")): r.n for r in count_phrases(docs, 10, 4, shards=5, places=1 << 12).collect() if r.n >= 10}
-    assert got == {words: n for (_, words), n in plain_counts(rows, 4).items()}
+    got = {tuple(r.phrase.split(" ")): r.n for r in count_phrases(docs, 10, 4, shards=5, places=1 << 12)[0].collect()}
+    assert got == {words: n for (_, words), n in plain_counts(rows, 4).items() if n >= 10}
 
 
 def test_empty_table(spark):
