@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from granary.llm.text_arrays import cut_long, slices
 from granary.session import drop_table, scratch_path, stage_table
 
-SHARDS = 3
+SHARDS = 2
 # Places of the table of one phrase length; each phrase has three of them.
 PLACES = 1 << 23
 NEVER = 255
