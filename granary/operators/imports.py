@@ -166,7 +166,7 @@ def _sql_import(pos: int) -> str:
     return f"(CASE WHEN coalesce({f}, '') = '' THEN 0 WHEN {sql_is_int(f)} THEN CAST({f} AS BIGINT) ELSE error('malformed import') END)"
 
 
-_SQL_IMPORT_ROWS = f"""
+SQL_IMPORT_ROWS = f"""
   SELECT line_id, file_name, fs[{COUNTRY_POS + 1}] AS country, fs,
          {', '.join(f'{_sql_import(IMPORT_POS[c])} AS {c}' for c in COMMODITIES)}
   FROM (SELECT line_id, file_name, {sql_fields_of('text')} AS fs FROM sheet_lines WHERE line_no <> 0)
@@ -178,13 +178,13 @@ _SQL_TOTAL = " + ".join(COMMODITIES)
 
 # Equivalent DuckDB SQL, used to test the query: the kept lines with parsed imports.
 IMPORT_ROWS_SQL = f"""
-SELECT line_id, country, {', '.join(COMMODITIES)} FROM ({_SQL_IMPORT_ROWS})
+SELECT line_id, country, {', '.join(COMMODITIES)} FROM ({SQL_IMPORT_ROWS})
 """
 
 # Equivalent DuckDB SQL, used to test the query: import totals per area.
 IMPORT_TOTALS_SQL = f"""
 SELECT *, {_SQL_TOTAL} AS total FROM (
-  SELECT country, {_SQL_SUMS} FROM ({_SQL_IMPORT_ROWS}) GROUP BY country
+  SELECT country, {_SQL_SUMS} FROM ({SQL_IMPORT_ROWS}) GROUP BY country
 ) ORDER BY country
 """
 
@@ -195,7 +195,7 @@ SELECT *, {_SQL_TOTAL} AS total FROM (
          CASE WHEN {sql_is_int(sql_trim_of(f'fs[{YEAR_POS + 1}]'))}
               THEN TRY_CAST({sql_trim_of(f'fs[{YEAR_POS + 1}]')} AS INTEGER) END AS year,
          {_SQL_SUMS}
-  FROM ({_SQL_IMPORT_ROWS}) GROUP BY 1, 2
+  FROM ({SQL_IMPORT_ROWS}) GROUP BY 1, 2
 )
 """
 
@@ -214,7 +214,7 @@ SELECT *, {_SQL_TOTAL} AS total FROM (
 IMPORT_TOTALS_BY_SOURCE_SQL = f"""
 SELECT *, {_SQL_TOTAL} AS total FROM (
   SELECT s.source, r.country, {', '.join(f'CAST(sum(r.{c}) AS BIGINT) AS {c}' for c in COMMODITIES)}
-  FROM ({_SQL_IMPORT_ROWS}) r
+  FROM ({SQL_IMPORT_ROWS}) r
   LEFT JOIN (SELECT file_name, min(source) AS source FROM sheet_files GROUP BY file_name) s
     ON r.file_name = s.file_name
   GROUP BY 1, 2
@@ -224,7 +224,7 @@ SELECT *, {_SQL_TOTAL} AS total FROM (
 # Equivalent DuckDB SQL, used to test the query: import totals over files no revision supersedes.
 EFFECTIVE_IMPORT_TOTALS_SQL = f"""
 SELECT *, {_SQL_TOTAL} AS total FROM (
-  SELECT country, {_SQL_SUMS} FROM ({_SQL_IMPORT_ROWS})
+  SELECT country, {_SQL_SUMS} FROM ({SQL_IMPORT_ROWS})
   WHERE file_name NOT IN (SELECT supersedes FROM sheet_files WHERE supersedes IS NOT NULL)
   GROUP BY country
 )

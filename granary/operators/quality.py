@@ -163,7 +163,8 @@ def field_profile(lines: DataFrame) -> DataFrame:
 NAME_STRIP_CHARS = "".join(chr(i) for i in range(0x21)) + "\u00a0"
 
 
-def _strip_name(c):
+def strip_name(c):
+    """A name without control characters, blanks and no-break spaces around it."""
     return F.btrim(c, F.lit(NAME_STRIP_CHARS))
 
 
@@ -179,11 +180,11 @@ def resolve_spellings(spellings: DataFrame, areas: DataFrame) -> DataFrame:
     """Add ``status`` and ``area_id`` to distinct spellings (``raw``, never null) with their line counts (``n_lines``)."""
     # Three lookups use the spellings: stage them once so that the lines are
     # read and split a single time.
-    counts = stage_table(spellings.withColumn("_t", _strip_name(F.col("raw"))), "area-spellings")
+    counts = stage_table(spellings.withColumn("_t", strip_name(F.col("raw"))), "area-spellings")
     by_name = areas.select(F.col("name").alias("_t"), "area_id").distinct()
     spellings = areas.select(
         "area_id", F.explode(F.concat(F.array("name"), F.coalesce("aliases", F.array().cast("array<string>")))).alias("_s")
-    ).select("area_id", F.lower(_strip_name(F.col("_s"))).alias("_key")).distinct()
+    ).select("area_id", F.lower(strip_name(F.col("_s"))).alias("_key")).distinct()
     exact = counts.join(by_name, "_t", "left").groupBy("raw").agg(
         F.count_distinct("area_id").alias("_n_exact"), F.min("area_id").alias("_exact_id")
     )

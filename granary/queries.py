@@ -10,15 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from granary.operators import accounts, analytics, deliveries, estimates, facts, frequency, graph, imports, panel, quality, rollups, stocks, wide
+from granary.operators import accounts, analytics, deliveries, estimates, facts, frequency, graph, history, imports, panel, quality, rollups, stocks, wide
 from granary.session import scratch_path, stage_table
 from granary.sources.headers import drop_file_headers, drop_first_header
 from granary.sources.tables import read_areas, read_field_layout, read_sheet_files, read_sheet_lines
+from granary.streaming import retractions
+
+
+# Session setting: "true" deals the lines over all cores first, for folders that hold them as one or a few row groups.
+SPREAD_LINES = "spark.granary.spreadLines"
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    # Delivery folders often hold the lines as one row group, which one task would parse alone.
-    return read_sheet_lines(spark, folder, spread=True)
+    return read_sheet_lines(spark, folder, spread=spark.conf.get(SPREAD_LINES, "false") == "true")
 
 
 def _panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,3 +413,19 @@ def import_totals_report(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "import-report")
     run_import_totals(_lines(spark, folder), out)
     return _written_lines(spark, out)
+
+
+# History and corrections --------------------------------------------------------
+
+def panel_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole history of the current panel: each record with the time during which it stood."""
+    path = scratch_path(spark, "panel-history")
+    history.write_panel_history(_lines(spark, folder), path)
+    return history.read_panel_history(spark, path)
+
+
+def retracted_import_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Import totals at each month's end, without the files withdrawn by then, where they changed."""
+    state = scratch_path(spark, "retracted-totals")
+    retractions.update_totals(spark, _lines(spark, folder), read_sheet_files(spark, folder), state)
+    return retractions.read_totals(spark, state)

@@ -1,4 +1,4 @@
-"""Session helpers: shared scratch locations and the spreading of small scans."""
+"""Session helpers: shared scratch locations and the spreading of scans."""
 
 from __future__ import annotations
 
@@ -77,18 +77,13 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def spread_small_scan(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that has splits for at most a quarter of the cluster's cores.
+def spread_scan(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows of a scan over the default parallelism by hashing ``keys``.
 
     A file written as one row group is read by one task, so all per-line
-    parsing would run on one core.  Such a scan is spread over the default
-    parallelism by hashing ``keys`` (a unique id spreads evenly and, unlike
-    round-robin, needs no sort to be repeatable after a task retry).  This
-    shuffles the whole input, so ask for it only where parsing costs more than
-    moving the lines, as with a table in one or a few row groups.
+    parsing would run on one core.  A unique id spreads evenly and, unlike
+    round-robin, needs no sort to be repeatable after a task retry.  This
+    shuffles the whole input, so ask for it only for tables in one or a few
+    row groups.
     """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if 4 * df.rdd.getNumPartitions() <= target:
-        return df.repartition(target, *keys) if keys else df.repartition(target)
-    return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from granary.session import spread_small_scan
+from granary.session import spread_scan
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "received_at", "text")
 
@@ -17,11 +17,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_sheet_lines(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
     """Raw lines of the export files: line_id, file_name, line_no, received_at, text.
 
-    With ``spread``, a table stored in far fewer splits than the cluster has
-    cores is spread over the cores before any per-line parsing.
+    With ``spread``, the lines are dealt over the cores before any per-line
+    parsing, for tables stored in fewer row groups than the cluster has cores.
     """
     lines = read_table(spark, folder, "sheet_lines")
-    return spread_small_scan(lines, "line_id") if spread else lines
+    return spread_scan(lines, "line_id") if spread else lines
 
 
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,15 +27,12 @@ def raw_text_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(raw: DataFrame, split_bound: int, max_split_rows: int = 2_000_000,
-                 id_base: int = 0) -> DataFrame:
+def number_lines(raw: DataFrame, id_base: int = 0) -> DataFrame:
     """Number the lines of whole files read by a text scan.
 
     ``raw`` has the columns of :func:`raw_text_columns` and must be the scan
-    itself (its splits, in order).  ``split_bound`` bounds the number of
-    (file, split) pairs; the split table is broadcast when that bound is at
-    most ``max_split_rows``.  line_id is ``id_base`` plus the line's position
-    in the input, files in path order.
+    itself (its splits, in order).  line_id is ``id_base`` plus the line's
+    position in the input, files in path order.
     """
     rows = raw.withColumn("_rid", F.monotonically_increasing_id())
     splits = rows.groupBy("_path", "_block").agg(F.min("_rid").alias("_first_rid"), F.count(F.lit(1)).alias("_n"))
@@ -49,8 +46,7 @@ def number_lines(raw: DataFrame, split_bound: int, max_split_rows: int = 2_000_0
         F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_file_offset"),
         F.coalesce(F.sum("_n").over(overall), F.lit(0)).alias("_global_offset"),
     )
-    small = F.broadcast(splits) if split_bound <= max_split_rows else splits
-    joined = rows.join(small, ["_path", "_block"])
+    joined = rows.join(splits, ["_path", "_block"])
     rank = F.col("_rid") - F.col("_first_rid")
     return joined.select(
         (F.lit(id_base).cast("bigint") + F.col("_global_offset") + rank).alias("line_id"),
@@ -62,15 +58,11 @@ def number_lines(raw: DataFrame, split_bound: int, max_split_rows: int = 2_000_0
     )
 
 
-def read_text_lines(spark: SparkSession, path: str, max_split_rows: int = 2_000_000) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, folder or glob of text files as line table rows.
 
     Returns line_id (position in the whole input, files in path order),
     file_name, file_path, line_no (0-based within its file), received_at
     (file modification time) and text.  Blank lines are kept.
     """
-    scan = spark.read.text(path)
-    # The split table has at most (files + scan partitions) rows, a bound
-    # known from planning alone.
-    bound = len(scan.inputFiles()) + scan.rdd.getNumPartitions()
-    return number_lines(raw_text_columns(scan), bound, max_split_rows)
+    return number_lines(raw_text_columns(spark.read.text(path)))

@@ -34,7 +34,7 @@ def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     return raw_text_columns(stream)
 
 
-def _ingest_batch(output: str, max_split_rows: int):
+def _ingest_batch(output: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = f"{output}/batch-{batch_id:012d}"
@@ -42,17 +42,14 @@ def _ingest_batch(output: str, max_split_rows: int):
             return
         if path_exists(spark, target):
             target = f"{target}-{uuid.uuid4().hex}"
-        bound = batch.select("_path").distinct().count() + batch.rdd.getNumPartitions()
-        lines = number_lines(batch, bound, max_split_rows, id_base=batch_id << BATCH_ID_SHIFT)
-        lines.write.parquet(target)
+        number_lines(batch, id_base=batch_id << BATCH_ID_SHIFT).write.parquet(target)
 
     return run
 
 
-def ingest_text_stream(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-                       max_split_rows: int = 2_000_000):
+def ingest_text_stream(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True):
     """Turn a stream of raw text files into line table rows under ``output/batch-*``."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_ingest_batch(output, max_split_rows))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_ingest_batch(output))
     q = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
     if available_now:
         run_to_end(q)
