@@ -81,21 +81,30 @@ def template_windows(texts: list[str], wanted: np.ndarray | None = None) -> Iter
 
 
 def _hashed_windows(value: np.ndarray, slot: np.ndarray, text: np.ndarray, texts: int, seed: int, wanted: np.ndarray | None) -> tuple[np.ndarray, ...]:
-    """The windows of one template; those of different seeds never meet."""
-    token = np.where(slot > 0, slot, value)
-    count = max(0, len(token) - WINDOW_WORDS + 1)
-    hashed = np.full(count, seed, np.uint64)
-    for k in range(WINDOW_WORDS):
-        hashed = (hashed ^ token[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
+    """The windows of one template; those of different seeds never meet.
+
+    A text of fewer words is one window.  A window of slots alone would be like
+    very many others, so its values count as they are.
+    """
+    first = np.searchsorted(text, np.arange(texts + 1))
+    here = np.arange(len(text))
+    size = np.minimum(first[text + 1] - here, WINDOW_WORDS)
+    start = np.flatnonzero((size == WINDOW_WORDS) | (here == first[text]))
+    nth = np.arange(WINDOW_WORDS)
+    inside = nth < size[start][:, None]
+    words = np.minimum(start[:, None] + nth, len(text) - 1)
+    slots, values = np.where(inside, slot[words], 0), np.where(inside, value[words], 0)
+    literal = (inside & (slots == 0)).any(1)
+    hashed = np.full(len(start), seed, np.uint64)
+    for k in nth:
+        hashed = (hashed ^ np.where(literal & (slots[:, k] > 0), slots[:, k], values[:, k])) * np.uint64(0x9E3779B97F4A7C15)
         hashed ^= hashed >> np.uint64(29)
-    kept = text[:count] == text[WINDOW_WORDS - 1 :][:count]
+    kept = slice(None)
     if wanted is not None:
         bit = hashed % np.uint64(MAP_BITS)
-        kept &= (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-    whole = np.flatnonzero(kept)
-    held = np.where(slot > 0, value | np.uint64(1), 0)
-    first = np.searchsorted(text, np.arange(texts))
-    return text[whole], whole - first[text[whole]], hashed[whole], held[whole[:, None] + np.arange(WINDOW_WORDS)]
+        kept = (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    start = start[kept]
+    return text[start], start - first[text[start]], hashed[kept], np.where(slots > 0, values | np.uint64(1), 0)[kept]
 
 
 def _windows(rows: DataFrame, names: list[str], wanted: np.ndarray | None = None) -> DataFrame:
@@ -169,9 +178,9 @@ def find_leaks(
 
     Returns a row per document and item: the id, ``text_hash`` (xxhash64 of the
     document's text, null as empty), the item's id, ``share`` (of the item's
-    windows of five words) and ``same_values``.  Items of less than five words
-    are never found; null and empty texts hold nothing.  Rows that repeat an id
-    with the same text count once.
+    windows of five words) and ``same_values``.  An item of less than five words
+    is found only where it is a whole document; null and empty texts hold
+    nothing.  Rows that repeat an id with the same text count once.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     items = benchmark.select(F.col(item_col).alias("item"), F.coalesce(F.col(item_text_col), F.lit("")).alias("text"))

@@ -1,6 +1,8 @@
 import random
 
-from granary.llm.decontamination import find_leaks
+import numpy as np
+
+from granary.llm.decontamination import MAP_BITS, find_leaks, template_windows
 
 ITEM = "A train leaves Berlin at 9 and travels 120 km to Prague in 3 hours . How many km per hour does the train to Prague travel on average today ?"
 
@@ -45,3 +47,28 @@ def test_empty_tables_and_repeated_rows(spark):
     doc = (1, "x " + ITEM, "x", 1)
     assert leaks(spark, [doc, doc, (None, ITEM, "x", 1)][:2], [(10, ITEM)]) == [(1, 10, True)]
     assert leaks(spark, [], [(10, ITEM)]) == leaks(spark, [doc], []) == []
+
+
+def test_short_items_and_lists_of_numbers(spark):
+    numbers = " ".join(map(str, range(20_000)))
+    docs = [(1, "What is a quark?", "x", 1), (2, "What is a quark? Nobody asked.", "x", 1), (3, numbers, "x", 1), (4, "Add 1 2 3 4 5 6 7 8 9 10 please", "x", 1)]
+    items = [(10, "what is a QUARK"), (11, "Sum 21 5 9 33 71 8 12 99 40 2 now"), (12, "100 101 102 103 104 105 106 107")]
+    assert leaks(spark, docs, items) == [(1, 10, True), (3, 12, True)]
+    windows = sum(len(found[0]) for _, found in template_windows([numbers], np.packbits(np.zeros(MAP_BITS, np.uint8))))
+    assert windows == 0
+
+
+def test_equals_a_plain_count_of_shared_windows(spark):
+    # Made-up words without values; a document holds an item if it has four fifths of its windows.
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefg", k=4))
+    items = [(i, " ".join(word() for _ in range(25))) for i in range(12)]
+    docs = []
+    for i in range(120):
+        words = rng.choice(items)[1].split()
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(25)] = word()
+        docs.append((i, " ".join([*(word() for _ in range(rng.randrange(40))), *words, word()]), "x", 1))
+    shingles = lambda text: {tuple(text.split()[i : i + 5]) for i in range(len(text.split()) - 4)}
+    expected = {(d[0], item) for d in docs for item, text in items if len(shingles(d[1]) & shingles(text)) >= 0.8 * 21}
+    assert {(d, i) for d, i, _ in leaks(spark, docs, items)} == expected and 20 < len(expected) < 120
