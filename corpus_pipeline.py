@@ -21,9 +21,16 @@ from granary.llm.toxicity import learn_toxicity, toxicity_score
 from granary.session import scratch_path, stage_table
 
 
-def text_hash() -> Column:
-    """Tells rows with the same doc_id but different texts apart."""
-    return F.xxhash64(F.coalesce("text", F.lit("")))
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents as one column, so that no name of theirs can clash, beside their id and a hash of their text.
+
+    The hash tells rows with the same id but different texts apart.
+    """
+    return docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+
+
+def same_document(id_col: str, hash_col: str) -> Column:
+    return F.col("hash").eqNullSafe(F.col(hash_col)) & F.col("id").eqNullSafe(F.col(id_col))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,28 +46,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = near_duplicates(docs).withColumn("group", F.coalesce(F.col("component_id").cast("string"), "fingerprint"))
     kept = groups.groupBy("group").agg(F.min(own).alias("kept")).select("kept.doc_id", "kept.text_hash")
     kept = stage_table(kept, "kept-documents").select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
-    stay = docs.withColumn("text_hash", text_hash()).join(
-        kept, F.col("text_hash").eqNullSafe(F.col("kept_hash")) & F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi"
-    )
+    stay = keyed(docs).join(kept, same_document("kept_id", "kept_hash"), "left_semi")
     # Rows that repeat both id and text are one document.
-    return stay.dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
+    return stay.dropDuplicates(["id", "hash"]).select("doc.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = find_leaks(docs, table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash"))
     leaks = stage_table(leaks.distinct(), "leaking-documents")
-    same = F.col("text_hash").eqNullSafe(F.col("leak_hash")) & F.col("doc_id").eqNullSafe(F.col("leak_id"))
-    return docs.withColumn("text_hash", text_hash()).join(leaks, same, "left_anti").drop("text_hash")
+    return keyed(docs).join(leaks, same_document("leak_id", "leak_hash"), "left_anti").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mask over every secret."""
     found = scan_history(docs, scratch_path(spark, "secret-ledger")).where(F.size("findings") > 0)
     found = stage_table(found.select("blob", "findings").dropDuplicates(["blob"]), "found-secrets")
-    masked = docs.withColumn("blob", content_address(F.col("text"))).join(found, "blob", "left")
-    text = F.when(F.col("findings").isNull(), F.col("text")).otherwise(mask_findings(F.col("text"), F.col("findings")))
-    return masked.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    joined = keyed(docs).withColumn("blob", content_address(F.col("doc.text"))).join(found, "blob", "left")
+    text = F.when(F.col("findings").isNull(), F.col("doc.text")).otherwise(mask_findings(F.col("doc.text"), F.col("findings")))
+    joined = joined.withColumn("masked", text)
+    changed = {"text": F.col("masked"), "n_chars": F.length("masked").cast("bigint")}
+    return joined.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
