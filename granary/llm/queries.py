@@ -8,6 +8,7 @@ variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,8 +126,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with surrogates in place of personal data; the key comes from PII_KEY, or is a public example."""
-    return replace_personal_data(table(spark, folder, "documents"), os.environ.get("PII_KEY", "example key"))
+    """All documents with surrogates in place of personal data; the key is PII_KEY or, without it, one that nobody learns."""
+    return replace_personal_data(table(spark, folder, "documents"), os.environ.get("PII_KEY") or token_hex())
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

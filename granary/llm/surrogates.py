@@ -13,6 +13,7 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from ipaddress import IPv4Address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,27 +54,32 @@ FIRST_NAMES = (
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ")
 KNOWN = dict.fromkeys(name for names in FIRST_NAMES for name in names)
 # By first letter, which keeps the search fast.
-FIRST = "|".join(f"{letter}(?:{'|'.join(n[1:] for n in KNOWN if n[0] == letter)})" for letter in sorted({n[0] for n in KNOWN}))
+FIRST = "|".join(f"{letter}(?:{'|'.join(f'{n[1:]}|{n[1:].upper()}' for n in KNOWN if n[0] == letter)})" for letter in sorted({n[0] for n in KNOWN}))
+CAPITAL = "[A-ZÀ-ÖØ-ÞА-ЯЁ]"
 ENTITIES = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
     r"|(?P<card>(?<![\w.+-])\d{4}(?:[ -]?\d{4}){3}(?:[ -]\d{3})?(?!\w))"
     r"|(?P<digits>(?<![\w.+-])(?:\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w))"
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\w)|(?<![\w.])\+\d(?:[ ().-]{0,2}\d){7,14}(?!\w))"
-    rf"|(?P<name>\b(?:{FIRST})\b(?: [^\W\d_]+)?)"
+    rf"|(?P<name>\b(?:{FIRST})\b(?: [^\W\d_]\.)?(?:[ -]{CAPITAL}[^\W\d_]*){{0,3}})"
 )
 WORD = re.compile(r"[^\W\d_]+")
-CAPITALISED = r"(?:[A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d_]+(?:[ -][A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d_]+){0,2})"
+CAPITALISED = rf"(?:{CAPITAL}[^\W\d_]+(?:[ -]{CAPITAL}[^\W\d_]+){{0,2}})"
 # Names that their surroundings tell: after a title, an introduction or a closing formula.
 TITLED = re.compile(rf"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señora?)\b\.? ({CAPITALISED})")
 INTRODUCED = re.compile(rf"\b(?:[Mm]y name is|[Mm]ein Name ist|[Jj]e m'appelle|[Mm]e llamo|[Мм]еня зовут) ({CAPITALISED})")
 SIGNED = re.compile(rf"\b(?:[Rr]egards|[Ss]incerely|[Yy]ours truly|Grüßen|[Cc]ordialement|[Ss]aludos|[Сс] уважением),?\s*\n\s*({CAPITALISED})")
 
 
-def has_check_digit(number: str) -> bool:
-    """Whether the last digit of a card number fits the others (Luhn)."""
+def check_sum(number: str) -> int:
+    """How far the last digit of a card number is from the one that fits the others (Luhn)."""
     digits = [int(c) for c in reversed(number) if c.isdigit()]
-    return sum(digits[::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10 == 0
+    return sum(digits[::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10
+
+
+def has_check_digit(number: str) -> bool:
+    return check_sum(number) == 0
 
 
 def permute(number: int, size: int, key: bytes, form: str) -> int:
@@ -113,16 +119,26 @@ def encipher(text: str, key: bytes, kind: str) -> str:
 def surrogate(kind: str, entity: str, key: bytes) -> str:
     """The replacement of one entity: an address, a number, a known first name or a surname."""
     if kind in ("phone", "card"):  # the same number in another form stays the same number
-        digits = iter(encipher("".join(c for c in entity if c.isdigit()), key, kind))
+        number = "".join(c for c in entity if c.isdigit())
+        if kind == "card":  # a valid check digit stays valid, a wrong one as wrong as it was
+            body = encipher(number[:-1], key, kind)
+            digits = iter(body + str((check_sum(number) - check_sum(f"{body}0")) % 10))
+        else:
+            digits = iter(encipher(number, key, kind))
         return "".join(next(digits) if c.isdigit() else c for c in entity)
     if kind == "ip":
-        number = int.from_bytes(bytes(map(int, entity.split("."))), "big")
-        return ".".join(map(str, permute(number, 1 << 32, key, kind).to_bytes(4, "big")))
+        own = IPv4Address(int.from_bytes(bytes(map(int, entity.split("."))), "big"))
+        other = IPv4Address(permute(int(own), 1 << 32, key, kind))
+        while other.is_global != own.is_global:  # public addresses stay public
+            other = IPv4Address(permute(int(other), 1 << 32, key, kind))
+        return str(other)
     if kind == "email":
         name, _, top = entity.lower().rpartition(".")
         return f"{encipher(name, key, kind)}.{top}"
     if kind == "surname":
         return encipher(entity, key, kind)
+    if entity not in KNOWN:  # in capitals
+        return surrogate(kind, next(n for n in KNOWN if n.upper() == entity), key).upper()
     names = next(n for n in FIRST_NAMES if entity in n)
     circle = name_circle(names[0], key)
     return circle[(circle.index(entity) + 1) % len(circle)]
@@ -142,8 +158,14 @@ def replacer(key: bytes) -> Callable[[str], tuple[str, dict[str, int]]]:
     def replace(text: str) -> tuple[str, dict[str, int]]:
         counts: dict[str, int] = {}
         found = [m for m in ENTITIES.finditer(text) if m.lastgroup != "digits" or has_check_digit(m[0])]
-        surnames = {m[0].partition(" ")[2] for m in found if m.lastgroup == "name"}
-        surnames = {s for s in surnames if s[:1].isupper()}
+        surnames: set[str] = set()
+        for match in found:
+            if match.lastgroup == "name":
+                for word in WORD.findall(match[0])[1:]:  # middle names, double names and surnames, up to the first ordinary word
+                    if len(word) > 1 and (not word[0].isupper() or word.lower() in ORDINARY):
+                        break
+                    if len(word) > 1 and word.capitalize() not in KNOWN:
+                        surnames.add(word.capitalize())
         if surnames:  # "Mark The" has no surname if "the" is a word of the text
             surnames -= {w.capitalize() for w in WORD.findall(text) if w.islower()}
         for told in (TITLED, INTRODUCED, SIGNED):
@@ -154,10 +176,13 @@ def replacer(key: bytes) -> Callable[[str], tuple[str, dict[str, int]]]:
                 names = [w for w in words if told is TITLED or not re.search(rf"\b{w.lower()}\b", text)]
                 if names and names[0] not in KNOWN:
                     counts["name"] = counts.get("name", 0) + 1
-                surnames.update(w for w in names if w not in KNOWN)
+                surnames.update(w.capitalize() for w in names if w.capitalize() not in KNOWN)
 
         def later(match: re.Match) -> str:
-            return known("surname", match[0]) if match[0] in surnames else match[0]
+            word = match[0]
+            if word[0].isupper() and word.capitalize() in surnames:
+                return known("surname", word)
+            return known("name", word) if word in KNOWN else word
 
         parts, at = [], 0
         for match in found:
@@ -165,8 +190,11 @@ def replacer(key: bytes) -> Callable[[str], tuple[str, dict[str, int]]]:
             counts[kind] = counts.get(kind, 0) + 1
             between = text[at : match.start()]
             parts.append(WORD.sub(later, between) if surnames else between)
-            first, blank, last = entity.partition(" ") if kind == "name" else (entity, "", "")
-            parts += [known(kind, first), blank, known("surname", last) if last in surnames else last]
+            if kind == "name":
+                first = WORD.match(entity)[0]
+                parts += [known(kind, first), WORD.sub(later, entity[len(first) :])]
+            else:
+                parts.append(known(kind, entity))
             at = match.end()
         parts.append(WORD.sub(later, text[at:]) if surnames else text[at:])
         return "".join(parts), counts
@@ -177,7 +205,7 @@ def replacer(key: bytes) -> Callable[[str], tuple[str, dict[str, int]]]:
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's text with surrogates for email and IP addresses, card and phone numbers, and names.
 
-    Names are known first names, with the surname that follows, and names after a
+    Names are known first names, with the middle names and surnames that follow, and names after a
     title, an introduction or a closing formula; surnames are replaced wherever
     else they stand in the text, too.  Returns the id,
     ``text`` and ``entities`` (number by kind).  A null text stays null and has

@@ -150,7 +150,10 @@ def records_of(data: bytes) -> Iterator[dict]:
                 if at + 8 + size > len(view):
                     raise ValueError("frame is cut off")
                 if magic == DICTIONARY and at == 0 and size:
-                    frames = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(bytes(view[8 : 8 + size])))
+                    content = bytes(view[8 : 8 + size])
+                    if content.startswith(struct.pack("<I", FRAME)):  # the dictionary may itself be compressed
+                        content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+                    frames = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
                 at += 8 + size
                 continue
             if magic != FRAME:

@@ -1,6 +1,8 @@
+import random
 import re
+from ipaddress import IPv4Address
 
-from granary.llm.surrogates import FIRST_NAMES, encipher, permute, replace_personal_data, replacer, surrogate
+from granary.llm.surrogates import FIRST_NAMES, encipher, has_check_digit, permute, replace_personal_data, replacer, surrogate
 
 KEY = b"made-up key"
 
@@ -70,3 +72,22 @@ def test_documents(spark):
     assert by_id[2].text.split()[1] in first.text
     assert (by_id[3].text, by_id[3].entities, by_id[None].text) == (None, {}, "")
     assert replace_personal_data(spark.createDataFrame([], "doc_id bigint, text string"), "a key").count() == 0
+
+
+def test_whole_names_and_valid_numbers():
+    replace = replacer(b"k")
+    # Made-up sentences with names of several parts.
+    for text, gone in [
+        ("We met John Fitzgerald Kennedy there. Kennedy left.", "John Fitzgerald Kennedy"), ("We met John F. Kennedy there.", "John Kennedy"),
+        ("Then Mary Smith-Jones said so.", "Mary Smith Jones"), ("then JOHN SMITH said so", "JOHN SMITH"), ("Mary Smith came. SMITH!", "Mary Smith SMITH"),
+    ]:
+        changed = replace(text)[0]
+        assert not set(gone.split()) & set(re.findall(r"\w+", changed)), changed
+        assert len(changed) - len(text) < 12 and changed.split()[-1].islower() == text.split()[-1].islower()
+    rng = random.Random(1)
+    cards = {"".join(rng.choices("0123456789", k=16)) for _ in range(500)}
+    found = {c: surrogate("card", c, b"k") for c in cards}
+    assert len(set(found.values())) == len(cards) and all(has_check_digit(c) == has_check_digit(f) for c, f in found.items())
+    addresses = {str(IPv4Address(rng.randrange(1 << 32))) for _ in range(300)} | {"10.0.0.1", "192.168.1.1"}
+    found = {a: surrogate("ip", a, b"k") for a in addresses}
+    assert len(set(found.values())) == len(addresses) and all(IPv4Address(a).is_global == IPv4Address(f).is_global for a, f in found.items())

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import struct
 from base64 import b32encode
 
 import pytest
@@ -58,3 +59,13 @@ def test_damage_is_reported():
 def test_empty_table(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), f"{tmp_path}/a")
     assert read_archives(spark, f"{tmp_path}/a").count() == 0
+
+
+def test_compressed_dictionary():
+    records = [record(i, f"http://a.b/{i}", f"<html>page {i} of many</html>".encode() * 9, None, "2024-01-01T00:00:00Z") for i in range(200)]
+    dictionary = zstandard.train_dictionary(1024, records)
+    packed = zstandard.ZstdCompressor().compress(dictionary.as_bytes())
+    frames = zstandard.ZstdCompressor(dict_data=dictionary)
+    archive = struct.pack("<II", 0x184D2A5D, len(packed)) + packed + b"".join(map(frames.compress, records))
+    found = list(records_of(archive))
+    assert len(found) == 200 and all(r["error"] is None for r in found)
