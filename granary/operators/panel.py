@@ -173,8 +173,16 @@ def duplicate_country_years(valid: DataFrame) -> DataFrame:
     return agg.filter(F.col("n_rows") >= 2)
 
 
+# Years that one row can list.
+LONGEST_SPAN = 1_000_000
+
+
 def year_gaps(valid: DataFrame) -> DataFrame:
-    """Per area: first and last year, distinct years, and the years missing in between."""
+    """Per area: first and last year, distinct years, and the years missing in between.
+
+    An area with years more than LONGEST_SPAN apart, such as a date read as a
+    year, fails the job.
+    """
     years = valid.select("country", "year").distinct()
     agg = years.groupBy("country").agg(
         F.min("year").alias("first_year"),
@@ -182,9 +190,11 @@ def year_gaps(valid: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_years"),
         F.collect_list("year").alias("_years"),
     )
+    span = F.col("last_year").cast("bigint") - F.col("first_year")
+    wrong = F.concat(F.lit("the years of an area are too far apart to list: "), "country", F.lit(" "), F.col("first_year").cast("string"), F.lit(" to "), F.col("last_year").cast("string"))
+    all_years = F.when(span <= LONGEST_SPAN, F.sequence("first_year", "last_year")).otherwise(F.raise_error(wrong).cast("array<int>"))
     return agg.select(
-        "country", "first_year", "last_year", "n_years",
-        F.array_sort(F.array_except(F.sequence("first_year", "last_year"), "_years")).alias("missing"),
+        "country", "first_year", "last_year", "n_years", F.array_sort(F.array_except(all_years, "_years")).alias("missing")
     )
 
 
