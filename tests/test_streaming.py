@@ -153,7 +153,7 @@ def test_a_repeated_text_batch_is_stored_once_after_a_failed_attempt(spark, tmp_
     batch = raw_text_columns(spark.read.text(str(tmp_path / "in.csv")))
     (tmp_path / "out" / "batch-000000000000" / "_temporary").mkdir(parents=True)  # what a stopped write leaves
     for _ in range(2):
-        _ingest_batch(str(tmp_path / "out"), 1000)(batch, 0)
+        _ingest_batch(str(tmp_path / "out"))(batch, 0)
     assert spark.read.parquet(line_table_glob(str(tmp_path / "out")) + "-*").count() == 3
 
 
