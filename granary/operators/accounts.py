@@ -13,6 +13,13 @@ from granary.operators.wide import parse_wide_rows
 PARTS = ("production", "exports", "imports", "stocks", "domestic_use", "opening_stocks")
 
 
+def latest_texts(lines: DataFrame) -> DataFrame:
+    """Country, year and text of the latest valid line of each area and year."""
+    # The winner carries its text, so the lines are read once and only winners are split further.
+    latest = F.max(F.struct("received_at", "file_name", "line_no", "line_id", "text")).alias("_w")
+    return parse_wide_rows(lines).filter("reason IS NULL").groupBy("country", "year").agg(latest).select("country", "year", "_w.text")
+
+
 def supply_balance_accounts(lines: DataFrame) -> DataFrame:
     """The balance of each area, year and commodity, from the latest valid line of the area and year.
 
@@ -20,10 +27,7 @@ def supply_balance_accounts(lines: DataFrame) -> DataFrame:
     closing stocks; ``residual`` is what domestic use leaves of it.  A missing
     part, a divisor of 0 or a sum beyond 64 bits makes a result NULL.
     """
-    # The winner carries its text, so the lines are read once and only winners are split further.
-    latest = F.max(F.struct("received_at", "file_name", "line_no", "line_id", "text")).alias("_w")
-    panel = parse_wide_rows(lines).filter("reason IS NULL").groupBy("country", "year").agg(latest)
-    fields = split_once(panel.select("country", "year", "_w.text"), out="_f", max_fields=POSITIONAL_FIELDS)
+    fields = split_once(latest_texts(lines), out="_f", max_fields=POSITIONAL_FIELDS)
 
     def block(number: int, commodity: str) -> Column:
         parts = [parse_int_or_null(field_or_empty("_f", number * BLOCK_WIDTH + BLOCK_ELEMENTS.index(p))).alias(p) for p in PARTS]

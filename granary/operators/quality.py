@@ -7,7 +7,7 @@ hot values are folded inside each task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.fields import (
@@ -54,6 +54,18 @@ def country_name_variants(lines: DataFrame) -> DataFrame:
     return counts.select("raw", trimmed.alias("trimmed"), (F.col("raw") != trimmed).alias("padded"), "n_lines")
 
 
+def parse_checks(fields: str) -> list[tuple[int, str, Column, Column]]:
+    """Position, rule, raw value and whether the parsing rules accept it, for each import, stock and year cell."""
+    checks = []
+    for c in COMMODITIES:
+        v = field_or_empty(fields, IMPORT_POS[c])
+        checks.append((IMPORT_POS[c], "import", v, (v == "") | is_integer_text(v)))
+    for rule, position in [*(("stock", STOCK_POS[c]) for c in COMMODITIES), ("year", YEAR_POS)]:
+        v = field_or_empty(fields, position)
+        checks.append((position, rule, v, is_integer_text(trim_control(v))))
+    return checks
+
+
 def measure_parse_errors(lines: DataFrame) -> DataFrame:
     """Every import, stock or year cell of a data line that the parsing rules reject.
 
@@ -62,18 +74,10 @@ def measure_parse_errors(lines: DataFrame) -> DataFrame:
     end of the line counts as empty.
     """
     data = drop_file_headers(lines).select("line_id", split_fields("text", POSITIONAL_FIELDS).alias("_f"))
-    checks = []
-    for c in COMMODITIES:
-        v = field_or_empty("_f", IMPORT_POS[c])
-        checks.append(F.struct(F.lit(IMPORT_POS[c]).alias("position"), F.lit("import").alias("rule"), v.alias("value"),
-                               ((v == "") | is_integer_text(v)).alias("ok")))
-    for c in COMMODITIES:
-        v = field_or_empty("_f", STOCK_POS[c])
-        checks.append(F.struct(F.lit(STOCK_POS[c]).alias("position"), F.lit("stock").alias("rule"), v.alias("value"),
-                               is_integer_text(trim_control(v)).alias("ok")))
-    v = field_or_empty("_f", YEAR_POS)
-    checks.append(F.struct(F.lit(YEAR_POS).alias("position"), F.lit("year").alias("rule"), v.alias("value"),
-                           is_integer_text(trim_control(v)).alias("ok")))
+    checks = [
+        F.struct(F.lit(position).alias("position"), F.lit(rule).alias("rule"), value.alias("value"), ok.alias("ok"))
+        for position, rule, value, ok in parse_checks("_f")
+    ]
     cells = data.select("line_id", field_at("_f", COUNTRY_POS).alias("country"), F.inline(F.array(*checks)))
     return cells.filter(~F.col("ok")).select(
         "line_id", F.col("position").cast("int"), "rule", "value", "country"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from granary.operators import accounts, analytics, deliveries, estimates, facts, frequency, graph, history, imports, panel, quality, rollups, stocks, wide
+from granary.operators import accounts, analytics, breaks, deliveries, estimates, facts, faults, frequency, graph, history, imports, panel, prices, quality, rollups, stocks, wide
 from granary.session import scratch_path, stage_table
 from granary.sources.headers import drop_file_headers, drop_first_header
 from granary.sources.tables import read_areas, read_field_layout, read_sheet_files, read_sheet_lines
@@ -360,6 +360,21 @@ def missing_import_estimates(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.missing_import_estimates(_lines(spark, folder))
 
 
+def producer_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Chained producer price index of each commodity and of all together, over all countries."""
+    return prices.producer_price_index(_lines(spark, folder), read_areas(spark, folder))
+
+
+def series_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of years in which an area's stocks keep their level, and the shifts between them."""
+    return breaks.series_breaks(panel.current_panel(_lines(spark, folder)))
+
+
+def fault_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Faults that occur together on a line, overall and per sending office."""
+    return faults.fault_patterns(_lines(spark, folder), read_sheet_files(spark, folder), read_field_layout(spark, folder))
+
+
 # Incremental merges --------------------------------------------------------
 
 def incremental_import_totals(spark: SparkSession, folder: str) -> DataFrame:
