@@ -6,14 +6,18 @@ write itself, so no extra pass over the input is needed.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from granary.layout import COMMODITIES, FOCUS_COUNTRIES, ROLLUP_NAMES
+from granary.operators.accounts import supply_balance_accounts
 from granary.operators.estimates import estimate_errors, missing_import_estimates
 from granary.operators.frequency import field_counts
 from granary.operators.imports import import_rows, sum_by_key, with_total
 from granary.operators.panel import current_panel
+from granary.operators.reconciliation import area_accounts, largest_imbalance, reconcile
 from granary.operators.stocks import focus_stock_rows, stock_changes_from_rows, traced_stock_changes, write_series_by_country
 from granary.operators.wide import write_wide_rows
 from granary.sinks.text import write_fixed_width_report, write_tsv, write_tuples
@@ -110,3 +114,16 @@ def run_import_estimates(lines: DataFrame, output: str) -> dict:
     missing_import_estimates(counted).write.mode("errorifexists").parquet(output)
     errors = estimate_errors(lines.sparkSession.read.parquet(output)).orderBy("commodity")
     return {"lines_read": obs.get["lines_read"], "errors": [row.asDict() for row in errors.collect()]}
+
+
+def run_balance_reconciliation(lines: DataFrame, areas: DataFrame, output: str) -> dict:
+    """Write the adjusted supply balances.
+
+    Returns ``largest_imbalance``: by how much the written figures miss a law at
+    most, in tonnes.  It is logged as well.
+    """
+    counted, obs = _observed(lines, "balance_reconciliation")
+    reconcile(area_accounts(supply_balance_accounts(counted), areas), areas).write.mode("errorifexists").parquet(output)
+    report = {"lines_read": obs.get["lines_read"], "largest_imbalance": largest_imbalance(lines.sparkSession.read.parquet(output), areas)}
+    logging.getLogger(__name__).info("balances reconciled: %s", report)
+    return report

@@ -375,6 +375,15 @@ def fault_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return faults.fault_patterns(_lines(spark, folder), read_sheet_files(spark, folder), read_field_layout(spark, folder))
 
 
+def reconciled_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Supply balances adjusted until every account balances and every area equals the sum of its parts."""
+    from granary.plans.jobs import run_balance_reconciliation
+
+    out = scratch_path(spark, "reconciled-balances")
+    run_balance_reconciliation(_lines(spark, folder), read_areas(spark, folder), out)
+    return spark.read.parquet(out)
+
+
 # Incremental merges --------------------------------------------------------
 
 def incremental_import_totals(spark: SparkSession, folder: str) -> DataFrame:
