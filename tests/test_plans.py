@@ -24,7 +24,7 @@ def test_no_python_evaluation_and_partial_aggregation(spark, folder, query):
 @pytest.mark.parametrize(
     "query, columns",
     [
-        (q.field_frequency, {"line_id", "line_no", "text"}),
+        (q.field_frequency, {"line_no", "text"}),
         (q.import_totals, {"line_id", "line_no", "text"}),
         (q.load_wide_rows, {"line_id", "file_name", "line_no", "received_at", "text"}),
     ],
