@@ -31,3 +31,12 @@ def test_equals_all_pairs(spark):
     rows = found.collect()
     assert len(rows) == len(expected) and {(r.spelling, r.area_id): r.edits for r in rows} == expected
     assert {r.edits for r in rows if r.spelling == "peru"} >= {1}
+
+
+def test_keys_are_not_broadcast(spark):
+    # A hundred made-up names fit a broadcast, but each has hundreds of keys, which grow past it.
+    areas = spark.createDataFrame([(i, f"Made-up District {i:06d}", None) for i in range(100)], "area_id bigint, name string, aliases array<string>")
+    found = fuzzy_area_matches(areas.selectExpr("name as spelling"), areas)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "Join [_key" in line and "SortMergeJoin" in line]
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin [_key" in line]
