@@ -28,10 +28,15 @@ from granary.streaming.tables import run_to_end
 BATCH_ID_SHIFT = 40
 
 
-def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream raw text files of a folder (or glob) in arrival order, with their file metadata."""
-    stream = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(folder)
-    return raw_text_columns(stream)
+def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Stream raw text files of a folder (or glob) in arrival order, with their file metadata.
+
+    A batch takes up to ``max_files_per_trigger`` files or, if
+    ``max_bytes_per_trigger`` is given, as many whole files as fit that size.
+    Every batch has a fixed cost, so many small files are better taken by size.
+    """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_bytes_per_trigger is None else ("maxBytesPerTrigger", max_bytes_per_trigger)
+    return raw_text_columns(spark.readStream.option(*limit).text(folder))
 
 
 def _ingest_batch(output: str):

@@ -145,6 +145,20 @@ def test_raw_text_files_stream_into_a_line_table(spark, tmp_out):
     assert sorted(map(tuple, jobs.read_field_frequency(spark, f"{tmp_out}/freq").collect())) == want
 
 
+def test_text_files_are_batched_by_size(spark, tmp_path):
+    from granary.streaming.text import ingest_text_stream, line_table_glob, text_line_stream
+
+    (tmp_path / "in").mkdir()
+    for i in range(12):
+        (tmp_path / "in" / f"{i}.csv").write_text(f"header\n{i}\n")
+    for size, batches in ((1 << 20, 1), (40, 3)):  # four files of 9 or 10 bytes fit 40
+        out = str(tmp_path / f"out-{size}")
+        ingest_text_stream(text_line_stream(spark, str(tmp_path / "in"), max_bytes_per_trigger=size), out, str(tmp_path / f"ckpt-{size}"))
+        table = spark.read.parquet(line_table_glob(out))
+        assert sorted((r.file_name, r.line_no, r.text) for r in table.collect()) == sorted((f"{i}.csv", n, t) for i in range(12) for n, t in enumerate(["header", str(i)]))
+        assert len(list((tmp_path / f"out-{size}").glob("batch-*"))) == batches
+
+
 def test_a_repeated_text_batch_is_stored_once_after_a_failed_attempt(spark, tmp_path):
     from granary.sources.text import raw_text_columns
     from granary.streaming.text import _ingest_batch, line_table_glob
