@@ -2,9 +2,10 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from granary.operators.alignment import realigned_lines
+from granary.operators.alignment import Repair, learn_habits, realigned_lines
 from granary.sources.headers import drop_file_headers
 from granary.sources.tables import read_field_layout, read_sheet_lines
 
@@ -37,3 +38,19 @@ def test_nothing_to_learn_from(spark, data_root):
     found = realigned_lines(spark.createDataFrame([(t,) for t in moved], "text string"), layout).collect()
     assert [r.restored_text.split(",")[96:] for r in found] == [["Egypt", "2001"]] * 3
     assert realigned_lines(spark.createDataFrame([], "text string"), layout).isEmpty()
+
+
+def test_lines_are_restored_alike_alone_and_together(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    lines = drop_file_headers(read_sheet_lines(spark, folder))
+    habits = learn_habits(lines.select(F.split("text", ",", -1).alias("_f")).filter("_f[97] RLIKE '^[0-9]{4}$'"), read_field_layout(spark, folder))
+    # Real lines; the damage is made up here, at a comma that moves with the line.
+    fields = [r.text.split(",") for r in lines.orderBy("line_id").limit(60).collect()]
+    extra = [",".join(f[: 1 + i % 90] + [""] + f[1 + i % 90 :]) for i, f in enumerate(fields)]
+    missing = [",".join(f[: i % 90] + [f[i % 90] + f[i % 90 + 1]] + f[i % 90 + 2 :]) for i, f in enumerate(fields)]
+    right = 0
+    for shift, texts in ((1, extra), (-1, missing)):
+        together = Repair(habits).restore(pa.array(texts), shift)
+        assert together == [Repair(habits).restore(pa.array([t]), shift)[0] for t in texts]
+        right += sum(a == ",".join(f) for a, f in zip(together, fields))
+    assert right >= 0.75 * 2 * len(fields)
