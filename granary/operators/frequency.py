@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions.fields import (
+    placed_fields,
     split_fields,
     sql_fields_of,
     sql_trim_of,
     trim_control,
+    trim_plain,
 )
 from granary.sources.headers import drop_file_headers, drop_first_header
 
@@ -51,10 +53,7 @@ def field_frequency_first_header(lines: DataFrame) -> DataFrame:
 
 def field_frequency_by_position(lines: DataFrame) -> DataFrame:
     """(position, token, n): counts kept apart by column position, data lines only."""
-    data = drop_file_headers(lines)
-    cells = data.select(F.posexplode(split_fields("text")).alias("position", "_f")).select(
-        F.col("position").cast("int").alias("position"), trim_control("_f").alias("token")
-    )
+    cells = placed_fields(drop_file_headers(lines)).select("position", trim_plain("value").alias("token"))
     return count_by_key(cells, "position", "token")
 
 

@@ -8,6 +8,7 @@ from granary.functions.fields import (
     parse_int_strict,
     split_fields,
     trim_control,
+    trim_plain,
 )
 
 
@@ -105,3 +106,9 @@ def test_lenient_integers_match_a_plain_statement(spark):
         t = values[r["i"]].strip(strip)
         ok = re.fullmatch(r"[+-]?[0-9]+", t, flags=re.ASCII) and -(2**63) <= int(t) < 2**63
         assert r["n"] == (int(t) if ok else None), repr(values[r["i"]])
+
+
+def test_trimming_a_plain_column_equals_the_full_trim(spark):
+    values = ["", " ", "a", " a", "a ", "\t a b\x00", "!", "\u00a0a\u00a0", "\u00e9 ", " \u00e9", "\x1f", None]
+    got = spark.createDataFrame([(v,) for v in values], "v string").select(trim_plain("v"), trim_control("v")).collect()
+    assert [r[0] for r in got] == [r[1] for r in got]

@@ -39,3 +39,9 @@ def test_header_filter_and_pruning_reach_the_scan(spark, folder, query, columns)
 def test_split_runs_once_per_line(spark, folder):
     plan = q.load_wide_rows(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
+
+
+@pytest.mark.parametrize("query", [q.field_frequency_by_position])
+def test_lines_are_dealt_into_bounded_pieces_before_their_fields_are_counted(spark, folder, query):
+    plan = query(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions" in plan.split("Generate posexplode")[1]
