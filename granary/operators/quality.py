@@ -14,6 +14,7 @@ from granary.functions.fields import (
     field_at,
     field_or_empty,
     is_integer_text,
+    placed_fields,
     split_fields,
     sql_fields_of,
     sql_is_int,
@@ -153,13 +154,13 @@ def exact_duplicate_lines(lines: DataFrame) -> DataFrame:
 
 def field_profile(lines: DataFrame) -> DataFrame:
     """Per field position of the data lines: present, empty, integer-like and distinct counts."""
-    data = drop_file_headers(lines).select(F.posexplode(split_fields("text")).alias("position", "value"))
+    values = placed_fields(drop_file_headers(lines)).groupBy("position", "value").agg(F.count(F.lit(1)).alias("_n"))
     t = trim_control("value")
-    return data.groupBy(F.col("position").cast("int").alias("position")).agg(
-        F.count(F.lit(1)).alias("n_present"),
-        F.sum(F.when(t == "", 1).otherwise(0)).cast("bigint").alias("n_empty"),
-        F.sum(F.when(is_integer_text(t), 1).otherwise(0)).cast("bigint").alias("n_integer"),
-        F.count_distinct("value").alias("n_distinct"),
+    return values.groupBy("position").agg(
+        F.sum("_n").alias("n_present"),
+        F.sum(F.when(t == "", F.col("_n")).otherwise(0)).alias("n_empty"),
+        F.sum(F.when(is_integer_text(t), F.col("_n")).otherwise(0)).alias("n_integer"),
+        F.count(F.lit(1)).alias("n_distinct"),
     )
 
 

@@ -41,7 +41,7 @@ def test_split_runs_once_per_line(spark, folder):
     assert plan.count("split(") == 1
 
 
-@pytest.mark.parametrize("query", [q.field_frequency_by_position])
+@pytest.mark.parametrize("query", [q.field_frequency_by_position, q.field_profile])
 def test_lines_are_dealt_into_bounded_pieces_before_their_fields_are_counted(spark, folder, query):
     plan = query(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     assert "RebalancePartitions" in plan.split("Generate posexplode")[1]
